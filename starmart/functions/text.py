@@ -16,9 +16,15 @@ WHITESPACE_CHARS = (
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove outer white space, Unicode white space included (not just spaces)."""
+    """Remove outer white space, Unicode white space included (not just spaces).
+
+    Text whose first and last characters are printable ASCII is returned as it is;
+    only the rest goes through the slower set-based trim.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.btrim(c, F.lit(WHITESPACE_CHARS))
+    first, last = F.ascii(c), F.ascii(F.substring(c, -1, 1))
+    clean = (first > 32) & (first < 127) & (last > 32) & (last < 127)
+    return F.when(clean, c).otherwise(F.btrim(c, F.lit(WHITESPACE_CHARS)))
 
 
 def is_header(text: Column) -> Column:

@@ -44,33 +44,29 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             .withColumn("header_id", F.when(F.col("kind") == KIND_HEADER, header_id(text))))
 
 
-def rating_fields(text: Column) -> tuple[Column, Column, Column, Column]:
-    """Parse a trimmed rating line into ``(customer_id, rating, date, reason)``.
-
-    The line must split on every comma into exactly three fields whose first two are
-    integers (outer white space and a sign allowed). ``reason`` is null for a
-    well-formed line, else 'field_count' or 'not_integer'. The date stays text.
-    """
-    parts = split_all(text)
-    customer = to_int(F.get(parts, 0))
-    rating = to_int(F.get(parts, 1))
-    reason = (F.when(F.size(parts) != 3, F.lit(REASON_FIELD_COUNT))
-              .when(customer.isNull() | rating.isNull(), F.lit(REASON_NOT_INTEGER)))
-    ok = reason.isNull()
-    return (F.when(ok, customer), F.when(ok, rating), F.when(ok, F.get(parts, 2)), reason)
-
-
 def with_rating_fields(lines: DataFrame) -> DataFrame:
     """Add ``customer_id, rating, date, malformed_reason`` to classified lines.
 
-    Only rating lines get values; headers and blanks get nulls.
+    A rating line must split on every comma into exactly three fields whose first two
+    are integers (outer white space and a sign allowed). ``malformed_reason`` is null
+    for a well-formed rating line, else 'field_count' or 'not_integer'; only
+    well-formed rating lines get values, and the date stays text. Each step is its own
+    projection so that no expression is repeated inside another.
     """
-    customer, rating, date, reason = rating_fields(F.col("text"))
     is_rating = F.col("kind") == KIND_RATING
-    return (lines.withColumn("customer_id", F.when(is_rating, customer))
-            .withColumn("rating", F.when(is_rating, rating))
-            .withColumn("date", F.when(is_rating, date))
-            .withColumn("malformed_reason", F.when(is_rating, reason)))
+    parts = lines.withColumn("_parts", F.when(is_rating, split_all(F.col("text"))))
+    fields = (parts.withColumn("_nf", F.size("_parts"))
+              .withColumn("_c", to_int(F.get("_parts", 0)))
+              .withColumn("_r", to_int(F.get("_parts", 1))))
+    reason = (F.when(~is_rating, F.lit(None).cast("string"))
+              .when(F.col("_nf") != 3, F.lit(REASON_FIELD_COUNT))
+              .when(F.col("_c").isNull() | F.col("_r").isNull(), F.lit(REASON_NOT_INTEGER)))
+    judged = fields.withColumn("malformed_reason", reason)
+    ok = is_rating & F.col("malformed_reason").isNull()
+    return (judged.withColumn("customer_id", F.when(ok, F.col("_c")))
+            .withColumn("rating", F.when(ok, F.col("_r")))
+            .withColumn("date", F.when(ok, F.get("_parts", 2)))
+            .drop("_parts", "_nf", "_c", "_r"))
 
 
 def parse_rating_records(lines: DataFrame) -> DataFrame:

@@ -29,31 +29,64 @@ DEFAULT_CHUNK_LINES = 1 << 18
 PREFIX_FANOUT = 4096
 
 
-def exclusive_prefix_sum(df: DataFrame, key: str, value: str, out: str,
-                         key_range: DataFrame, fanout: int = PREFIX_FANOUT) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over rows with a smaller ``key`` (keys unique).
-
-    Two levels keep every window bounded: keys are cut into at most ``fanout + 1``
-    contiguous buckets from the key range (``key_range`` has one row with columns
-    ``lo`` and ``hi``); sums run within each bucket, and a prefix over the bucket
-    totals (at most ``fanout + 1`` rows) supplies each bucket's start.
+def exclusive_prefix_sum(df: DataFrame, order: list[str], value: str, out: str,
+                         fanout: int = PREFIX_FANOUT) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over the rows that come earlier in ``order``
+    (the order columns together are unique; the first one is an integer).
+
+    Two levels keep every window bounded: rows are cut into at most ``fanout + 1``
+    contiguous buckets by the range of the first order column; sums run within each
+    bucket, and a prefix over the bucket totals (at most ``fanout + 1`` rows, so one
+    task handles it) gives each bucket's start. Meant for summaries (one row per file
+    or chunk), not for raw rows.
     """
-    lo = key_range.select("lo").scalar()
-    width = key_range.select((F.floor((F.col("hi") - F.col("lo")) / fanout) + 1)
-                             .alias("w")).scalar()
-    bucketed = df.withColumn("_bucket", F.floor((F.col(key) - lo) / width))
-    before = Window.partitionBy("_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    first = order[0]
+    rng = df.agg(F.struct(F.min(first).alias("lo"),
+                          (F.floor((F.max(first) - F.min(first)) / fanout) + 1).alias("w"))
+                 .alias("r")).select("r").scalar()
+    bucketed = df.withColumn("_bucket", F.floor((F.col(first) - rng.getField("lo"))
+                                                / rng.getField("w")))
+    before = (Window.partitionBy("_bucket").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
     bucketed = bucketed.withColumn("_in_bucket", F.coalesce(F.sum(value).over(before), F.lit(0)))
     totals = bucketed.groupBy("_bucket").agg(F.sum(value).alias("_bucket_total"))
-    # At most fanout + 1 rows: a single ordered window over them is bounded.
-    order = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("_bucket", F.coalesce(F.sum("_bucket_total").over(order), F.lit(0))
-                           .alias("_bucket_start"))
+    starts = totals.select(
+        "_bucket",
+        F.coalesce(F.sum("_bucket_total").over(
+            Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_bucket_start"))
+    # ``starts`` has at most fanout + 1 rows, so broadcasting it is bounded.
     return (bucketed.join(F.broadcast(starts), "_bucket")
             .withColumn(out, (F.col("_bucket_start") + F.col("_in_bucket")).cast("long"))
             .drop("_bucket", "_in_bucket", "_bucket_start"))
 
 
+# Marks a header whose id is not an integer; outside the INT range of real ids.
+_BAD_HEADER = -(1 << 40)
+
+
+def chunk_summaries(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Per chunk of a file: ``file_idx, _chunk, _n`` (rating lines), ``_carry`` (the last
+    header of earlier chunks of the same file) and ``_offset`` (rating lines in all
+    earlier chunks of all files).
+
+    ``lines`` are non-blank classified lines with ``_chunk`` and ``_hdr_code``. The
+    per-chunk aggregation runs partial before its shuffle, so only one small row per
+    chunk and task moves; the result is checkpointed, so the lines are scanned once
+    here whatever uses the summary later.
+    """
+    is_rating = (F.col("kind") == KIND_RATING).cast("long")
+    header_line = F.when(F.col("kind") == KIND_HEADER, F.col("line_no"))
+    summary = (lines.groupBy("file_idx", "_chunk")
+               .agg(F.sum(is_rating).alias("_n"),
+                    F.max_by(F.col("_hdr_code"), header_line).alias("_last_hdr"))
+               .checkpoint())
+    earlier = (Window.partitionBy("file_idx").orderBy("_chunk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    summary = summary.withColumn("_carry", F.last("_last_hdr", ignorenulls=True).over(earlier))
+    return exclusive_prefix_sum(summary, ["file_idx", "_chunk"], "_n", "_offset")
+
+
 def position_lines(classified: DataFrame, payload: list[str],
                    chunk_lines: int = DEFAULT_CHUNK_LINES,
                    max_ratings: int | None = None) -> DataFrame:
@@ -64,7 +97,7 @@ def position_lines(classified: DataFrame, payload: list[str],
     Blank lines are dropped. Returns the header and rating lines with the payload and:
 
     * ``movie_id``: the id of the nearest header above the line in the same file
-      (null before a file's first header, and for a header whose id is not an integer),
+      (null before a file's first header, and under a header whose id is not an integer),
     * ``has_header``: whether such a header exists,
     * ``ratings_before``: rating lines before this one, over all files in
       ``file_idx`` order and lines in ``line_no`` order; a rating line's ``seq`` is
@@ -73,42 +106,31 @@ def position_lines(classified: DataFrame, payload: list[str],
     With ``max_ratings``, chunks that start at or after that many rating lines are
     dropped on the summary side before the join, so their lines go no further.
     """
+    hdr_code = F.when(F.col("kind") == KIND_HEADER,
+                      F.coalesce(F.col("header_id").cast("long"), F.lit(_BAD_HEADER)))
     lines = (classified.filter(F.col("kind") != KIND_BLANK)
-             .select("file_idx", "line_no", "kind", "header_id", *payload)
-             .withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines))))
-    is_rating = (F.col("kind") == KIND_RATING).cast("long")
-    header_mark = F.when(F.col("kind") == KIND_HEADER, F.struct(F.col("header_id").alias("id")))
+             .withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
+             .withColumn("_hdr_code", hdr_code))
+    chunks = chunk_summaries(lines.select("file_idx", "line_no", "kind", "_chunk", "_hdr_code"),
+                             chunk_lines)
+    if max_ratings is not None:
+        chunks = chunks.filter(F.col("_offset") < F.lit(max_ratings))
 
+    is_rating = (F.col("kind") == KIND_RATING).cast("long")
     in_chunk = (Window.partitionBy("file_idx", "_chunk").orderBy("line_no")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    windowed = (lines
-                .withColumn("_hdr", F.last(header_mark, ignorenulls=True).over(in_chunk))
+    windowed = (lines.select("file_idx", "line_no", "kind", "header_id", "_chunk", "_hdr_code",
+                             *payload)
+                .withColumn("_hdr", F.last("_hdr_code", ignorenulls=True).over(in_chunk))
                 .withColumn("_rc", F.sum(is_rating).over(in_chunk)))
-
-    # One row per chunk; the windowed rows are already clustered by chunk.
-    chunks = (windowed.groupBy("file_idx", "_chunk")
-              .agg(F.max("_rc").alias("_n"), F.max_by("_hdr", "line_no").alias("_last_hdr")))
-    earlier = (Window.partitionBy("file_idx").orderBy("_chunk")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    chunks = (chunks
-              .withColumn("_carry", F.last("_last_hdr", ignorenulls=True).over(earlier))
-              .withColumn("_file_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
-    files = chunks.groupBy("file_idx").agg(F.sum("_n").alias("_file_n"))
-    key_range = classified.agg(F.min("file_idx").alias("lo"), F.max("file_idx").alias("hi"))
-    files = exclusive_prefix_sum(files, "file_idx", "_file_n", "_file_start", key_range)
-    chunks = (chunks.join(files.select("file_idx", "_file_start"), "file_idx")
-              .select("file_idx", "_chunk", "_carry",
-                      (F.col("_file_start") + F.col("_file_before")).alias("_offset")))
-    if max_ratings is not None:
-        chunks = chunks.filter(F.col("_offset") < F.lit(max_ratings))
-
-    joined = windowed.join(chunks, ["file_idx", "_chunk"])
-    header = F.coalesce(F.col("_hdr"), F.col("_carry"))
+    joined = windowed.join(chunks.select("file_idx", "_chunk", "_carry", "_offset"),
+                           ["file_idx", "_chunk"])
+    code = F.coalesce(F.col("_hdr"), F.col("_carry"))
     return (joined
-            .withColumn("movie_id", header.getField("id"))
-            .withColumn("has_header", header.isNotNull())
+            .withColumn("movie_id", F.when(code != F.lit(_BAD_HEADER), code.cast("int")))
+            .withColumn("has_header", code.isNotNull())
             .withColumn("ratings_before", (F.col("_offset") + F.col("_rc") - is_rating).cast("long"))
-            .drop("_chunk", "_hdr", "_rc", "_carry", "_offset"))
+            .drop("_chunk", "_hdr_code", "_hdr", "_rc", "_carry", "_offset"))
 
 
 def seq_of(positioned: DataFrame) -> Column:

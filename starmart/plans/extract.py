@@ -20,33 +20,27 @@ from starmart.operators.positioning import DEFAULT_CHUNK_LINES, position_lines,
 # The reference job's default row cap.
 DEFAULT_MAX_ROWS = 1_000_000
 
-_PAYLOAD = ["customer_id", "rating", "date", "malformed_reason"]
-
-
 def classified_lines(lines: DataFrame) -> DataFrame:
-    """Trimmed, classified lines with parsed rating fields (narrow, no shuffle)."""
-    return with_rating_fields(classify_lines(with_text(lines)))
+    """Trimmed lines with ``kind`` and ``header_id`` (narrow, no shuffle)."""
+    return classify_lines(with_text(lines))
 
 
 def positioned_lines(lines: DataFrame, max_rows: int | None = None,
                      chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Header and rating lines with ``movie_id``, ``has_header`` and ``ratings_before``."""
-    return position_lines(classified_lines(lines), _PAYLOAD, chunk_lines, max_ratings=max_rows)
+    """Header and rating lines with ``movie_id``, ``has_header``, ``ratings_before`` and
+    the parsed rating fields.
+
+    Only the trimmed text moves through the shuffle; the fields are split after it, in
+    parallel over the chunks, and only for the lines that survive the cap.
+    """
+    pos = position_lines(classified_lines(lines), ["text"], chunk_lines, max_ratings=max_rows)
+    return with_rating_fields(pos)
 
 
 def _within_cap(position: Column, max_rows: int | None) -> Column:
     return F.lit(True) if max_rows is None else position <= F.lit(max_rows)
 
 
-def _fail_if(bad: Column, message: Column, value: Column) -> Column:
-    # The always-true random term makes the column non-deterministic, so the optimizer
-    # never pushes a later filter on it below the cap or the file selection: the check
-    # then only ever sees the rows it is meant for. (A plain comparison of rand() with
-    # a constant would be folded away by the optimizer, hence the product.)
-    guard = (F.rand(0) * F.lit(0.0)) == F.lit(0.0)
-    return F.when(bad & guard, F.raise_error(message)).otherwise(value)
-
-
 def staging_from_positioned(pos: DataFrame, max_rows: int | None = DEFAULT_MAX_ROWS) -> DataFrame:
     """Staging rows from positioned lines, applying the cap and the line-format check."""
     seq = seq_of(pos)
@@ -54,18 +48,25 @@ def staging_from_positioned(pos: DataFrame, max_rows: int | None = DEFAULT_MAX_R
     bad_header = (F.col("kind") == KIND_HEADER) & F.col("header_id").isNull()
     kept = ((is_rating & _within_cap(seq, max_rows))
             | (bad_header & _within_cap(F.col("ratings_before") + 1, max_rows)))
-    fail = bad_header | F.col("malformed_reason").isNotNull()
     message = F.concat(
         F.lit("malformed rating line within the row cap: file_idx="), F.col("file_idx").cast("string"),
         F.lit(" line_no="), F.col("line_no").cast("string"), F.lit(" reason="),
         F.coalesce(F.col("malformed_reason"), F.lit("header_not_integer")))
+    # The always-true random factor makes the check non-deterministic, so the optimizer
+    # never pushes a later filter on these columns below the cap or the file selection:
+    # the check only ever sees the rows it is meant for. (A plain comparison of rand()
+    # with a constant would be folded away, hence the product.)
+    guard = (F.rand(0) * F.lit(0.0)) == F.lit(0.0)
+    checked = (pos.filter(kept)
+               .withColumn("_bad", (bad_header | F.col("malformed_reason").isNotNull()) & guard))
     # Every column fails on a bad row, so whichever columns a pass reads, it fails.
-    return (pos.filter(kept)
-            .select(_fail_if(fail, message, seq).alias("seq"),
-                    _fail_if(fail, message, F.col("movie_id")).alias("movie_id"),
-                    _fail_if(fail, message, F.col("customer_id")).alias("customer_id"),
-                    _fail_if(fail, message, F.col("rating")).alias("rating"),
-                    _fail_if(fail, message, F.col("date")).alias("date")))
+    fail = F.raise_error(message)
+    return checked.select(
+        F.when(F.col("_bad"), fail).otherwise(seq).alias("seq"),
+        F.when(F.col("_bad"), fail).otherwise(F.col("movie_id")).alias("movie_id"),
+        F.when(F.col("_bad"), fail).otherwise(F.col("customer_id")).alias("customer_id"),
+        F.when(F.col("_bad"), fail).otherwise(F.col("rating")).alias("rating"),
+        F.when(F.col("_bad"), fail).otherwise(F.col("date")).alias("date"))
 
 
 def extract_ratings(lines: DataFrame, max_rows: int | None = DEFAULT_MAX_ROWS,
