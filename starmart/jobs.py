@@ -3,7 +3,8 @@
 ``tables_dir`` holds the raw Parquet tables ``rating_files``, ``rating_lines`` and
 ``title_lines``. Every job reads them whole; jobs that write (extracts, loads,
 snapshots) do so under a fresh folder below the session's checkpoint directory and
-return a DataFrame over what they wrote.
+return a DataFrame over what they wrote. Report jobs run on the uncapped
+full-history star, built lazily so that each report only computes what it needs.
 """
 
 from __future__ import annotations
@@ -11,28 +12,113 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators import constraints as C
 from starmart.operators import lines as L
 from starmart.operators import titles as T
+from starmart.operators.positioning import number_in_order
+from starmart.plans import analytics as A
+from starmart.plans import approx as P
+from starmart.plans import deltas as D
 from starmart.plans import extract as X
 from starmart.plans import reports as R
 from starmart.plans import star as S
 from starmart.plans import warehouse as W
 from starmart.session import new_run_dir
-from starmart.sources.tables import read_raw_tables
+from starmart.sources.tables import all_lines, bulk_lines, read_raw_tables
 
 
 def _star(spark: SparkSession, tables_dir: str) -> S.Star:
     return W.build_star(read_raw_tables(spark, tables_dir))
 
 
-# ----------------------------------------------------------------- core extract and load
+def _staging(spark: SparkSession, tables_dir: str, max_rows: int | None) -> DataFrame:
+    return X.extract_ratings(bulk_lines(read_raw_tables(spark, tables_dir)), max_rows)
+
+
+def _fact_extract(spark: SparkSession, tables_dir: str, max_rows: int | None) -> DataFrame:
+    return S.build_fact_extract(_staging(spark, tables_dir, max_rows))
+
+
+# ------------------------------------------------------------------- line-level steps
+
+
+def ordered_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk lines as one sequence: ``pos, file_idx, line_no, line``."""
+    lines = bulk_lines(read_raw_tables(spark, tables_dir))
+    return number_in_order(lines, "pos").select("pos", "file_idx", "line_no", "line")
+
+
+def drop_blank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trimmed, non-empty bulk lines: ``file_idx, line_no, text``."""
+    return L.drop_blank_lines(bulk_lines(read_raw_tables(spark, tables_dir)))
+
+
+def classify_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header or rating, and the header's movie id, for each non-blank bulk line."""
+    lines = L.classify_lines(L.with_text(bulk_lines(read_raw_tables(spark, tables_dir))))
+    return (lines.filter(F.col("kind") != L.KIND_BLANK)
+            .select("file_idx", "line_no", "kind", "header_id"))
+
+
+def carry_header_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bulk rating line with the movie of the nearest header above it."""
+    pos = X.positioned_lines(bulk_lines(read_raw_tables(spark, tables_dir)))
+    return (pos.filter(F.col("kind") == L.KIND_RATING)
+            .select("file_idx", "line_no", "movie_id"))
+
+
+def number_rating_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``seq, file_idx, line_no`` of every bulk rating line, 1..N in file order."""
+    pos = X.positioned_lines(bulk_lines(read_raw_tables(spark, tables_dir)))
+    return (pos.filter(F.col("kind") == L.KIND_RATING)
+            .select((F.col("ratings_before") + 1).alias("seq"), "file_idx", "line_no"))
+
+
+def cap_rating_records(spark: SparkSession, tables_dir: str,
+                       max_rows: int = X.DEFAULT_MAX_ROWS) -> DataFrame:
+    """The first ``max_rows`` bulk rating lines in file order."""
+    pos = X.positioned_lines(bulk_lines(read_raw_tables(spark, tables_dir)), max_rows)
+    seq = F.col("ratings_before") + 1
+    return (pos.filter((F.col("kind") == L.KIND_RATING) & (seq <= max_rows))
+            .select(seq.alias("seq"), "file_idx", "line_no"))
+
+
+def parse_rating_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed rating lines of all files, split into fields."""
+    return L.parse_rating_records(all_lines(read_raw_tables(spark, tables_dir)))
+
+
+def decode_latin1_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw catalogue lines decoded as Latin-1."""
+    return T.decode_titles(read_raw_tables(spark, tables_dir).title_lines)
+
+
+def parse_title_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue lines split at their first two commas."""
+    t = read_raw_tables(spark, tables_dir)
+    return T.parse_title_records(T.decode_titles(t.title_lines))
+
+
+def default_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The release year of each catalogue record, 1800 when not plain digits."""
+    return (T.with_release_year(parse_title_records(spark, tables_dir))
+            .select("line_no", "year_text", "year_of_release"))
+
+
+def title_column_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles cut to 255 characters, with whether each was longer."""
+    title, truncated = T.title_rule(F.col("title"))
+    return parse_title_records(spark, tables_dir).select(
+        "line_no", "movie_id", title.alias("title"), truncated.alias("truncated"))
+
+
+# --------------------------------------------------------------- extract and load
 
 
 def extract_ratings(spark: SparkSession, tables_dir: str,
                     max_rows: int | None = X.DEFAULT_MAX_ROWS) -> DataFrame:
     """Capped staging rows of the bulk files."""
-    from starmart.sources.tables import bulk_lines
-    return X.extract_ratings(bulk_lines(read_raw_tables(spark, tables_dir)), max_rows)
+    return _staging(spark, tables_dir, max_rows)
 
 
 def build_movie_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,19 +130,62 @@ def build_movie_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_user_dim(spark: SparkSession, tables_dir: str,
                    max_rows: int | None = X.DEFAULT_MAX_ROWS) -> DataFrame:
     """Distinct customers of the capped staging rows."""
-    return S.build_user_dim(extract_ratings(spark, tables_dir, max_rows))
+    return S.build_user_dim(_staging(spark, tables_dir, max_rows))
 
 
 def build_date_dim(spark: SparkSession, tables_dir: str,
                    max_rows: int | None = X.DEFAULT_MAX_ROWS) -> DataFrame:
     """Date dimension of the valid dates in the capped staging rows."""
-    return S.build_date_dim(extract_ratings(spark, tables_dir, max_rows))
+    return S.build_date_dim(_staging(spark, tables_dir, max_rows))
 
 
 def build_fact_extract(spark: SparkSession, tables_dir: str,
                        max_rows: int | None = X.DEFAULT_MAX_ROWS) -> DataFrame:
     """The rating fact extract, before any load rule."""
-    return S.build_fact_extract(extract_ratings(spark, tables_dir, max_rows))
+    return _fact_extract(spark, tables_dir, max_rows)
+
+
+def cap_fact_rows(spark: SparkSession, tables_dir: str,
+                  max_rows: int = X.DEFAULT_MAX_ROWS) -> DataFrame:
+    """The first ``max_rows`` rows of the uncapped fact extract in seq order."""
+    return S.cap_fact_rows(_fact_extract(spark, tables_dir, None), max_rows)
+
+
+def valid_rating_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct staging date text with its strict parse."""
+    return S.valid_rating_dates(_staging(spark, tables_dir, None))
+
+
+def date_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``seq, date_key`` of every uncapped staging row."""
+    staging = _staging(spark, tables_dir, None)
+    return S.date_key_lookup(staging, S.build_date_dim(staging))
+
+
+def rating_range_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uncapped fact-extract rows whose star lies outside 1..5."""
+    fact = _fact_extract(spark, tables_dir, None)
+    return fact.filter(~C.in_star_range(F.col("rating_value")))
+
+
+def primary_key_first_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows rejected by the fact key, each with the seq and star of the kept row."""
+    judged = C.judge_facts(_fact_extract(spark, tables_dir, None))
+    dups = judged.filter(F.col("outcome") == C.OUTCOME_DUPLICATE)
+    kept = judged.filter(F.col("outcome") == C.OUTCOME_LOADED).select(
+        F.col("seq").alias("kept_seq"), F.col("rating_value").alias("kept_rating"))
+    return (dups.join(kept, "kept_seq")
+            .select("seq", *C.FACT_KEY, "rating_value", "kept_seq", "kept_rating"))
+
+
+def duplicate_rating_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys rated more than once (in-range rows), with copies and star agreement."""
+    fact = _fact_extract(spark, tables_dir, None).filter(C.in_star_range(F.col("rating_value")))
+    return (fact.groupBy(*C.FACT_KEY)
+            .agg(F.count(F.lit(1)).alias("copies"),
+                 F.count_distinct("rating_value").alias("distinct_stars"),
+                 F.min_by("rating_value", "seq").alias("first_rating"))
+            .filter(F.col("copies") >= 2))
 
 
 def run_etl(spark: SparkSession, tables_dir: str,
@@ -66,6 +195,29 @@ def run_etl(spark: SparkSession, tables_dir: str,
                      max_rows)
 
 
+def export_movie_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the movie CSV and return its data lines, numbered from 1."""
+    from starmart.sinks.csv import write_movie_csv
+    out = new_run_dir(spark, "movie-csv")
+    write_movie_csv(T.movie_extract(read_raw_tables(spark, tables_dir).title_lines), out)
+    text = spark.read.option("lineSep", "\n").text(out)
+    numbered = text.withColumn("_i", F.monotonically_increasing_id())
+    from pyspark.sql import Window
+    # One file written by one task: its lines sit in one partition in file order.
+    w = Window.partitionBy(F.spark_partition_id()).orderBy("_i")
+    return (numbered.withColumn("_n", F.row_number().over(w) - 1).filter(F.col("_n") >= 1)
+            .select(F.col("_n").cast("long").alias("line_no"), F.col("value").alias("text")))
+
+
+def csv_extract_round_trip(spark: SparkSession, tables_dir: str,
+                           max_rows: int | None = X.DEFAULT_MAX_ROWS) -> DataFrame:
+    """Load the star from the CSV extracts and return the loaded movie table."""
+    run = new_run_dir(spark, "round-trip")
+    W.run_etl(spark, read_raw_tables(spark, tables_dir), f"{run}/extract", max_rows)
+    W.load_warehouse(spark, f"{run}/extract", f"{run}/star")
+    return W.open_star(spark, f"{run}/star").dim_pelicula
+
+
 def load_warehouse(spark: SparkSession, tables_dir: str,
                    max_rows: int | None = X.DEFAULT_MAX_ROWS) -> DataFrame:
     """Run the extract, load its CSV folders and return the load outcome counts."""
@@ -74,6 +226,17 @@ def load_warehouse(spark: SparkSession, tables_dir: str,
     return W.load_warehouse(spark, f"{run}/extract", f"{run}/star").outcomes
 
 
+def load_diagnostics(spark: SparkSession, tables_dir: str,
+                     max_rows: int | None = X.DEFAULT_MAX_ROWS) -> DataFrame:
+    """One outcome per capped staging row, counted; a sample of rejects is kept."""
+    out = new_run_dir(spark, "diagnostics")
+    staging = W.stage(spark, _staging(spark, tables_dir, max_rows), f"{out}/staging")
+    judged = C.diagnose_staging(staging)
+    staged = W.stage(spark, judged, f"{out}/outcomes")
+    C.rejected_sample(staged).write.parquet(f"{out}/rejected_sample")
+    return staged.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def full_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uncapped extract and load; returns the loaded row count of each star table."""
     star = W.full_history_load(spark, read_raw_tables(spark, tables_dir),
@@ -111,3 +274,128 @@ def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_movies_min_votes(spark: SparkSession, tables_dir: str, min_votes: int = 100,
                          k: int = 10) -> DataFrame:
     return R.top_movies_min_votes(_star(spark, tables_dir), min_votes, k)
+
+
+def orphan_fact_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return C.audit_foreign_keys(star.fact_rating, {"movie_id": star.dim_pelicula,
+                                                   "customer_id": star.dim_usuario,
+                                                   "date_key": star.dim_fecha})
+
+
+def release_year_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.release_year_profile(_star(spark, tables_dir))
+
+
+def rating_distribution_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.rating_distribution_by_year(_star(spark, tables_dir))
+
+
+def top_movies_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.top_movies_per_year(_star(spark, tables_dir))
+
+
+def movie_star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.movie_star_histogram(_star(spark, tables_dir))
+
+
+def movie_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.movie_median_rating(_star(spark, tables_dir))
+
+
+def date_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.date_coverage_gaps(_star(spark, tables_dir))
+
+
+def duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.duplicate_titles(_star(spark, tables_dir))
+
+
+def movie_rating_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.movie_rating_span(_star(spark, tables_dir))
+
+
+def yearly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.yearly_growth(_star(spark, tables_dir))
+
+
+def cumulative_daily_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.cumulative_daily_ratings(_star(spark, tables_dir))
+
+
+def customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.customer_activity(_star(spark, tables_dir))
+
+
+def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.monthly_trend(_star(spark, tables_dir))
+
+
+def calendar_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.calendar_rollup(_star(spark, tables_dir))
+
+
+def weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.weekly_activity(_star(spark, tables_dir))
+
+
+def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.unrated_movies(_star(spark, tables_dir))
+
+
+def approx_yearly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.approx_yearly_active_users(_star(spark, tables_dir))
+
+
+def approx_heavy_hitter_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.approx_heavy_hitter_movies(_star(spark, tables_dir))
+
+
+def approx_movie_median_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.approx_movie_median_rating(_star(spark, tables_dir))
+
+
+def sampled_rating_distribution(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
+                                seed: int = 42) -> DataFrame:
+    return P.sampled_rating_distribution(_star(spark, tables_dir), fraction, seed)
+
+
+def rating_bias_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.rating_bias_baseline(_star(spark, tables_dir))
+
+
+# ------------------------------------------------------------------------------ deltas
+
+
+def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write malformed lines of all files as their own table and return it."""
+    out = new_run_dir(spark, "quarantine")
+    q = D.quarantine(all_lines(read_raw_tables(spark, tables_dir)))
+    return W.stage(spark, q, f"{out}/quarantine")
+
+
+def file_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.file_ingest_audit(read_raw_tables(spark, tables_dir))
+
+
+def late_rating_report(spark: SparkSession, tables_dir: str, lag_days: int = 30) -> DataFrame:
+    return D.late_rating_report(read_raw_tables(spark, tables_dir), lag_days)
+
+
+def _merged(spark: SparkSession, tables_dir: str) -> tuple[str, W.MergeResult]:
+    tables = read_raw_tables(spark, tables_dir)
+    run = new_run_dir(spark, "merge")
+    W.full_history_load(spark, tables, run)
+    return run, W.merge_deltas(spark, tables, f"{run}/star")
+
+
+def incremental_file_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table after merging all delta files into the full-history star."""
+    run, _ = _merged(spark, tables_dir)
+    return W.open_star(spark, f"{run}/star").fact_rating
+
+
+def conflicting_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delta rows refused by the key rule although their star differs."""
+    _, result = _merged(spark, tables_dir)
+    return D.conflicting_corrections(result.judged)

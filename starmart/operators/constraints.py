@@ -14,7 +14,6 @@ from starmart.operators.titles import title_rule
 
 OUTCOME_LOADED = "loaded"
 OUTCOME_NULL = "rejected_null"
-OUTCOME_WIDTH = "rejected_width"
 OUTCOME_RANGE = "rejected_range"
 OUTCOME_DUPLICATE = "rejected_duplicate_key"
 
@@ -129,3 +128,29 @@ def audit_foreign_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+OUTCOME_NO_MOVIE = "no_movie"
+OUTCOME_INVALID_DATE = "invalid_date"
+
+
+def diagnose_staging(staging: DataFrame) -> DataFrame:
+    """One outcome per staging row, tested in order: 'no_movie', 'invalid_date',
+    'rejected_range', 'rejected_duplicate_key' (a lower seq of the same key passed the
+    earlier tests), else 'loaded'. Adds ``date_key`` and ``outcome``."""
+    from starmart.functions.dates import date_key, parse_date_strict
+    d = parse_date_strict(F.col("date"))
+    rows = staging.withColumn("date_key", date_key(d))
+    early = (F.when(F.col("movie_id").isNull(), F.lit(OUTCOME_NO_MOVIE))
+             .when(F.col("date_key").isNull(), F.lit(OUTCOME_INVALID_DATE))
+             .when(~in_star_range(F.col("rating")), F.lit(OUTCOME_RANGE)))
+    rows = rows.withColumn("_early", early)
+    judged = judge_first_wins(rows, FACT_KEY, "seq", F.col("_early").isNull(), "_early")
+    return (judged.withColumn("outcome", F.when(F.col("outcome") == "_early", F.col("_early"))
+                              .otherwise(F.col("outcome")))
+            .drop("_early", "kept_order"))
+
+
+def rejected_sample(judged: DataFrame, n: int = 100) -> DataFrame:
+    """At most ``n`` rejected or dropped rows for inspection, lowest seq first."""
+    return judged.filter(F.col("outcome") != OUTCOME_LOADED).orderBy("seq").limit(n)

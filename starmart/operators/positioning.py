@@ -136,3 +136,21 @@ def position_lines(classified: DataFrame, payload: list[str],
 def seq_of(positioned: DataFrame) -> Column:
     """``seq`` of a rating line: its 1-based position among all rating lines."""
     return (F.col("ratings_before") + 1).cast("long")
+
+
+def number_in_order(lines: DataFrame, out: str, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Add ``out``: the 1-based position of each line among all lines ordered by
+    ``(file_idx, line_no)``, without gaps; blank lines count like any other.
+
+    Same two levels as :func:`position_lines`: a checkpointed count per chunk and its
+    prefix sum give each chunk's start; a row number inside the chunk does the rest.
+    """
+    chunked = lines.withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
+    counts = (chunked.groupBy("file_idx", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+              .checkpoint())
+    starts = exclusive_prefix_sum(counts, ["file_idx", "_chunk"], "_n", "_start")
+    w = Window.partitionBy("file_idx", "_chunk").orderBy("line_no")
+    numbered = chunked.withColumn("_i", F.row_number().over(w))
+    return (numbered.join(starts.select("file_idx", "_chunk", "_start"), ["file_idx", "_chunk"])
+            .withColumn(out, (F.col("_start") + F.col("_i")).cast("long"))
+            .drop("_chunk", "_i", "_start"))

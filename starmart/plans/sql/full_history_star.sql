@@ -10,12 +10,14 @@ WITH ws AS (
       || chr(8287) || chr(12288) AS c
 ),
 files AS (
-  SELECT DISTINCT file_idx, kind FROM rating_files
+  SELECT DISTINCT file_idx, file_name, kind, arrived_at FROM rating_files
 ),
-bulk_text AS (
-  SELECT l.file_idx, l.line_no, trim(l.line, (SELECT c FROM ws)) AS text
+all_text AS (
+  SELECT l.file_idx, l.line_no, l.line, f.kind, trim(l.line, (SELECT c FROM ws)) AS text
   FROM rating_lines l JOIN files f ON f.file_idx = l.file_idx
-  WHERE f.kind = 'bulk'
+),
+bulk_text AS (
+  SELECT file_idx, line_no, line, text FROM all_text WHERE kind = 'bulk'
 ),
 classified AS (
   SELECT file_idx, line_no, text,
@@ -68,13 +70,15 @@ dim_fecha AS (
          CAST(weekofyear(full_date) AS TINYINT) AS week_of_year
   FROM staging_dated WHERE full_date IS NOT NULL
 ),
-title_text AS (
+title_decoded AS (
   SELECT line_no,
-         trim(array_to_string(list_transform(range(0, length(hex(raw)), 2),
-                lambda i: chr(('0x' || substr(hex(raw), i + 1, 2))::INTEGER)), ''),
-              (SELECT c FROM ws)) AS text
+         array_to_string(list_transform(range(0, length(hex(raw)), 2),
+             lambda i: chr(('0x' || substr(hex(raw), i + 1, 2))::INTEGER)), '') AS text
   FROM title_lines
 ),
+title_text AS (
+  SELECT line_no, trim(text, (SELECT c FROM ws)) AS text FROM title_decoded
+),
 movie_extract AS (
   SELECT line_no, movie_id, year_text, title,
          CAST(CASE WHEN regexp_full_match(year_text, '[0-9]+') THEN CAST(year_text AS INTEGER)

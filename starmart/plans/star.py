@@ -88,8 +88,7 @@ def cap_fact_rows(fact_extract: DataFrame, max_rows: int,
     bucket = F.floor(F.col("seq") / F.lit(bucket_rows))
     rows = fact_extract.withColumn("_b", bucket)
     counts = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    key_range = counts.agg(F.min("_b").alias("lo"), F.max("_b").alias("hi"))
-    counts = exclusive_prefix_sum(counts, "_b", "_n", "_before", key_range)
+    counts = exclusive_prefix_sum(counts, ["_b"], "_n", "_before")
     counts = counts.filter(F.col("_before") < F.lit(max_rows))
     judged = rows.join(counts.select("_b", "_before", "_n"), "_b")
     whole = judged.filter(F.col("_before") + F.col("_n") <= F.lit(max_rows))

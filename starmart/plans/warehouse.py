@@ -235,3 +235,54 @@ def full_history_load(spark: SparkSession, tables: RawTables, work_dir: str,
     ex = build_extracts(tables, None, staging=staging)
     load_extracts(spark, ex, f"{work_dir}/star")
     return open_star(spark, f"{work_dir}/star")
+
+
+# --------------------------------------------------------------------------- deltas
+
+
+@dataclass(frozen=True)
+class MergeResult:
+    """A finished delta merge: the new version, the judged delta rows and quarantine."""
+
+    version: int
+    judged: DataFrame
+    quarantine: DataFrame
+
+
+def merge_deltas(spark: SparkSession, tables: RawTables, star_root: str,
+                 chunk_lines: int = DEFAULT_CHUNK_LINES) -> MergeResult:
+    """Merge every delivered delta file into the newest star under ``star_root``.
+
+    Delta ratings with a movie, a valid date and a star in 1..5 are ordered by
+    ``(arrived_at, file_idx, line_no)``; a key already in the fact, or taken by an
+    earlier delta row, is refused. Accepted rows are appended as new files of the fact
+    table (loaded rows are never rewritten), new customers and dates join their
+    dimensions, and malformed lines are written to a ``quarantine`` table. The result
+    is a new snapshot version; merging the same files again adds nothing.
+    """
+    from starmart.functions.dates import date_attributes
+    from starmart.plans import deltas as D
+    from starmart.sources.tables import delta_lines
+
+    version, star = snapshot.open_version(spark, star_root)
+    paths = snapshot.table_paths(spark, star_root, version)
+    work = f"{star_root}/_work/{snapshot_token()}"
+    judged = stage(spark, D.judge_deltas(star["fact_rating"], D.delta_candidates(tables, chunk_lines)),
+                   f"{work}/judged_deltas")
+    accepted = judged.filter("accepted")
+    users = (accepted.select(F.col("customer_id").cast("int")).distinct()
+             .join(star["dim_usuario"], "customer_id", "left_anti"))
+    dates = (accepted.select("full_date").distinct()
+             .join(star["dim_fecha"].select("full_date"), "full_date", "left_anti")
+             .select(*date_attributes(F.col("full_date"))))
+    new_tables = {
+        "dim_usuario": users,
+        "dim_fecha": dates,
+        "fact_rating": D.new_fact_rows(judged),
+        "quarantine": D.quarantine(delta_lines(tables)),
+    }
+    carry = {name: paths[name] for name in ("dim_pelicula", "dim_usuario", "dim_fecha",
+                                            "fact_rating") if name in paths}
+    new_version = snapshot.publish(spark, star_root, new_tables, carry=carry)
+    _, published = snapshot.open_version(spark, star_root, new_version)
+    return MergeResult(new_version, judged, published["quarantine"])

@@ -36,18 +36,21 @@ def published_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-            layout=None) -> int:
+            layout=None, carry: dict[str, list[str]] | None = None) -> int:
     """Write ``tables`` as a new version under ``root`` and mark it complete.
 
     ``layout`` optionally maps a table name to a function ``(df, path) -> None`` that
     writes it (for clustered layouts); other tables are written as plain Parquet.
-    Returns the new version number. Tables are written in the given order, so
-    dimensions go before the fact when listed first.
+    ``carry`` maps a table name to folders of earlier versions that stay part of it:
+    the new version's table is those folders plus the newly written rows, so loaded
+    rows are never rewritten. Tables are written in the given order (dimensions
+    before the fact when listed first). Returns the new version number.
     """
     taken = _versions(spark, root)
     version = (taken[-1] + 1) if taken else 1
     base = f"{root}/{_version_name(version)}"
-    counts = {}
+    paths: dict[str, list[str]] = {}
+    counts: dict[str, int] = {}
     for name, df in tables.items():
         path = f"{base}/{name}"
         writer = (layout or {}).get(name)
@@ -55,11 +58,23 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             df.write.mode("errorifexists").parquet(path)
         else:
             writer(df, path)
-        counts[name] = spark.read.parquet(path).count()
-    fs.write_marker(spark, f"{base}/{MARKER}", json.dumps({"version": version, "rows": counts}))
+        paths[name] = list((carry or {}).get(name, [])) + [path]
+        counts[name] = spark.read.parquet(*paths[name]).count()
+    for name, old in (carry or {}).items():
+        if name not in paths:
+            paths[name] = list(old)
+            counts[name] = spark.read.parquet(*old).count()
+    fs.write_marker(spark, f"{base}/{MARKER}",
+                    json.dumps({"version": version, "paths": paths, "rows": counts}))
     return version
 
 
+def table_paths(spark: SparkSession, root: str, version: int) -> dict[str, list[str]]:
+    """The folders making up each table of a complete version."""
+    meta = json.loads(fs.read_marker(spark, f"{root}/{_version_name(version)}/{MARKER}") or "{}")
+    return meta.get("paths", {})
+
+
 def open_version(spark: SparkSession, root: str, version: int | None = None
                  ) -> tuple[int, dict[str, DataFrame]]:
     """The tables of ``version`` (default: the newest complete one)."""
@@ -69,7 +84,5 @@ def open_version(spark: SparkSession, root: str, version: int | None = None
     v = versions[-1] if version is None else version
     if v not in versions:
         raise FileNotFoundError(f"snapshot {v} under {root} is not complete")
-    base = f"{root}/{_version_name(v)}"
-    meta = json.loads(fs.read_marker(spark, f"{base}/{MARKER}") or "{}")
-    names = list(meta.get("rows", {}))
-    return v, {name: spark.read.parquet(f"{base}/{name}") for name in names}
+    return v, {name: spark.read.parquet(*paths)
+               for name, paths in table_paths(spark, root, v).items()}
