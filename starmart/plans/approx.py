@@ -48,8 +48,8 @@ def sample_fact(fact: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Bernoulli sample of fact rows: each row enters independently with probability
     ``fraction``, decided by a hash of its key and the seed, so the same seed and data
     give the same sample however the rows are partitioned or ordered."""
-    u = (F.xxhash64("customer_id", "movie_id", "date_key", F.lit(seed)) & F.lit((1 << 53) - 1)) \
-        / F.lit(float(1 << 53))
+    u = F.pmod(F.xxhash64("customer_id", "movie_id", "date_key", F.lit(seed)),
+               F.lit(1 << 53)) / F.lit(float(1 << 53))
     return fact.filter(u < F.lit(fraction))
 
 

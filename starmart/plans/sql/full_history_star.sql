@@ -94,4 +94,44 @@ dim_pelicula AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY line_no) AS rn
         FROM movie_extract WHERE movie_id IS NOT NULL)
   WHERE rn = 1
+),
+delta_lines AS (
+  SELECT a.file_idx, a.line_no, a.text, f.arrived_at,
+         last_value(CASE WHEN a.text LIKE '%:' THEN
+                      TRY_CAST(trim(left(a.text, length(a.text) - 1), (SELECT c FROM ws)) AS INTEGER) END
+                    IGNORE NULLS)
+           OVER (PARTITION BY a.file_idx ORDER BY a.line_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS movie_id
+  FROM all_text a JOIN files f ON f.file_idx = a.file_idx
+  WHERE a.kind = 'delta' AND a.text <> ''
+),
+delta_parsed AS (
+  SELECT file_idx, line_no, arrived_at, movie_id,
+         TRY_CAST(trim(p[1], (SELECT c FROM ws)) AS INTEGER) AS customer_id,
+         TRY_CAST(trim(p[2], (SELECT c FROM ws)) AS INTEGER) AS rating, p[3] AS date
+  FROM (SELECT *, string_split(text, ',') AS p FROM delta_lines WHERE NOT text LIKE '%:')
+  WHERE len(p) = 3
+    AND regexp_full_match(trim(p[1], (SELECT c FROM ws)), '[+-]?[0-9]+')
+    AND regexp_full_match(trim(p[2], (SELECT c FROM ws)), '[+-]?[0-9]+')
+    AND TRY_CAST(trim(p[1], (SELECT c FROM ws)) AS INTEGER) IS NOT NULL
+    AND TRY_CAST(trim(p[2], (SELECT c FROM ws)) AS INTEGER) IS NOT NULL
+),
+delta_cand AS (
+  SELECT file_idx, line_no, arrived_at, movie_id, customer_id, rating AS rating_value, full_date,
+         CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS INTEGER) AS date_key
+  FROM (SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN TRY_CAST(date AS DATE) END AS full_date FROM delta_parsed)
+  WHERE movie_id IS NOT NULL AND full_date IS NOT NULL AND rating BETWEEN 1 AND 5
+),
+merge_ranked AS (
+  SELECT *, row_number() OVER w AS rn, first_value(rating_value) OVER w AS kept_rating
+  FROM (SELECT customer_id, movie_id, date_key, CAST(rating_value AS INTEGER) AS rating_value, 0 AS src,
+               CAST(NULL AS TIMESTAMP) AS arrived_at, CAST(NULL AS BIGINT) AS file_idx,
+               CAST(NULL AS BIGINT) AS line_no
+        FROM fact_rating
+        UNION ALL
+        SELECT customer_id, movie_id, date_key, rating_value, 1, CAST(arrived_at AS TIMESTAMP), file_idx, line_no
+        FROM delta_cand)
+  WINDOW w AS (PARTITION BY customer_id, movie_id, date_key ORDER BY src, arrived_at, file_idx, line_no
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 )
