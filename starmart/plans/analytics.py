@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.numeric import mean_from_sum, mean_rating, percent, round_ratio
 from starmart.plans.reports import _fact_with_dates
@@ -193,7 +194,7 @@ def unrated_movies(star: Star) -> DataFrame:
     return star.dim_pelicula.join(rated, "movie_id", "left_anti")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_title(titles: pd.Series) -> pd.Series:
     """Case- and accent-insensitive comparison key: Unicode case folding, canonical
     decomposition, combining marks dropped."""

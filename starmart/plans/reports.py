@@ -57,20 +57,21 @@ def _ranked_movies(star: Star, min_votes: int = 1) -> DataFrame:
     return agg.join(star.dim_pelicula, "movie_id", "inner")
 
 
-_MOVIE_ORDER = (F.col("avg_rating").desc(), F.col("total_ratings").desc(), F.col("movie_id").asc())
+def _movie_order() -> list:
+    return [F.col("avg_rating").desc(), F.col("total_ratings").desc(), F.col("movie_id").asc()]
 
 
 def top_movies(star: Star, k: int = 10) -> DataFrame:
     """The ``k`` catalogued movies with the best rounded mean, more ratings and then the
     lower id breaking ties; no minimum number of votes."""
-    return (_ranked_movies(star).orderBy(*_MOVIE_ORDER).limit(k)
+    return (_ranked_movies(star).orderBy(*_movie_order()).limit(k)
             .select("title", "year_of_release", "total_ratings", "avg_rating"))
 
 
 def top_movies_min_votes(star: Star, min_votes: int = 100, k: int = 10) -> DataFrame:
     """As :func:`top_movies` among movies with at least ``min_votes`` ratings, ranked."""
-    top = _ranked_movies(star, min_votes).orderBy(*_MOVIE_ORDER).limit(k)
-    rank = F.row_number().over(Window.orderBy(*_MOVIE_ORDER))  # at most k rows
+    top = _ranked_movies(star, min_votes).orderBy(*_movie_order()).limit(k)
+    rank = F.row_number().over(Window.orderBy(*_movie_order()))  # at most k rows
     return top.select(rank.cast("int").alias("rank"), "movie_id", "title", "total_ratings",
                       "avg_rating")
 
