@@ -28,7 +28,10 @@ from starmart.sources.tables import all_lines, bulk_lines, read_raw_tables
 
 
 def _star(spark: SparkSession, tables_dir: str) -> S.Star:
-    return W.build_star(read_raw_tables(spark, tables_dir))
+    """The published full-history star of these tables (loaded first when missing)."""
+    from starmart.session import checkpoint_root
+    return W.published_star(spark, tables_dir, read_raw_tables(spark, tables_dir),
+                            f"{checkpoint_root(spark)}/stars")
 
 
 def _staging(spark: SparkSession, tables_dir: str, max_rows: int | None) -> DataFrame:

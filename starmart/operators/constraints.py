@@ -34,19 +34,19 @@ def judge_first_wins(df: DataFrame, keys: tuple[str, ...] | list[str], order: st
     rest, 'loaded' for the lowest ``order`` per key and 'rejected_duplicate_key' for
     later rows. Also adds ``kept_order``, the ``order`` of the row that kept the key.
 
-    One shuffle on the key and a sort inside each key group; eligible rows sort first,
-    so rejected rows can never claim a key.
+    One shuffle on the key; eligible and ineligible rows form separate groups, so a
+    rejected row can never claim a key. ``order`` must be unique.
     """
     ok = eligible.alias("_ok")
-    w = Window.partitionBy(*keys, "_ok").orderBy(order)
-    first = F.first(F.col(order)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # ``order`` is unique, so the first row of a key is the one holding its minimum:
+    # one unordered window per key group, no running frame.
+    first = F.min(F.col(order)).over(Window.partitionBy(*keys, "_ok"))
     judged = (df.withColumn("_ok", ok)
-              .withColumn("_rank", F.row_number().over(w))
               .withColumn("kept_order", F.when(F.col("_ok"), first)))
     outcome = (F.when(~F.col("_ok"), F.lit(ineligible_outcome))
-               .when(F.col("_rank") == 1, F.lit(OUTCOME_LOADED))
+               .when(F.col(order) == F.col("kept_order"), F.lit(OUTCOME_LOADED))
                .otherwise(F.lit(OUTCOME_DUPLICATE)))
-    return judged.withColumn("outcome", outcome).drop("_ok", "_rank")
+    return judged.withColumn("outcome", outcome).drop("_ok")
 
 
 def judge_facts(fact_extract: DataFrame) -> DataFrame:

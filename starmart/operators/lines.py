@@ -19,9 +19,19 @@ REASON_FIELD_COUNT = "field_count"
 REASON_NOT_INTEGER = "not_integer"
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` unchanged, but marked non-deterministic by an always-true random test.
+
+    Filters on columns derived from it are then evaluated above the projection that
+    computes it instead of being pushed below with the expression copied into them,
+    which would re-run an expensive parse several times per row.
+    """
+    return F.when((F.rand(0) * F.lit(0.0)) == F.lit(0.0), value)
+
+
 def with_text(lines: DataFrame) -> DataFrame:
     """Add ``text``: the line with outer white space removed."""
-    return lines.withColumn("text", strip_ws(F.col("line")))
+    return lines.withColumn("text", computed_once(strip_ws(F.col("line"))))
 
 
 def drop_blank_lines(lines: DataFrame) -> DataFrame:
@@ -54,7 +64,7 @@ def with_rating_fields(lines: DataFrame) -> DataFrame:
     projection so that no expression is repeated inside another.
     """
     is_rating = F.col("kind") == KIND_RATING
-    parts = lines.withColumn("_parts", F.when(is_rating, split_all(F.col("text"))))
+    parts = lines.withColumn("_parts", computed_once(F.when(is_rating, split_all(F.col("text")))))
     fields = (parts.withColumn("_nf", F.size("_parts"))
               .withColumn("_c", to_int(F.get("_parts", 0)))
               .withColumn("_r", to_int(F.get("_parts", 1))))

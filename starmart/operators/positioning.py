@@ -20,10 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import new_run_dir
+
 from starmart.operators.lines import KIND_BLANK, KIND_HEADER, KIND_RATING
 
 # Lines per chunk: bounds the rows one window task sorts.
-DEFAULT_CHUNK_LINES = 1 << 18
+DEFAULT_CHUNK_LINES = 1 << 16
 
 # Buckets of the top level of the two-level prefix sum over files.
 PREFIX_FANOUT = 4096
@@ -61,6 +63,11 @@ def exclusive_prefix_sum(df: DataFrame, order: list[str], value: str, out: str,
             .drop("_bucket", "_in_bucket", "_bucket_start"))
 
 
+def _chunk_of(line_no: Column, chunk_lines: int) -> Column:
+    """Chunk number of a line: integer division of its line number."""
+    return ((line_no - F.pmod(line_no, F.lit(chunk_lines))) / F.lit(chunk_lines)).cast("long")
+
+
 # Marks a header whose id is not an integer; outside the INT range of real ids.
 _BAD_HEADER = -(1 << 40)
 
@@ -72,19 +79,28 @@ def chunk_summaries(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
 
     ``lines`` are non-blank classified lines with ``_chunk`` and ``_hdr_code``. The
     per-chunk aggregation runs partial before its shuffle, so only one small row per
-    chunk and task moves; the result is checkpointed, so the lines are scanned once
-    here whatever uses the summary later.
+    chunk and task moves. The summary, and then the per-chunk offsets computed from
+    it, are written to the session's checkpoint folder, so the lines are scanned once
+    here and the positioned plan just reads one small table.
     """
     is_rating = (F.col("kind") == KIND_RATING).cast("long")
     header_line = F.when(F.col("kind") == KIND_HEADER, F.col("line_no"))
-    summary = (lines.groupBy("file_idx", "_chunk")
-               .agg(F.sum(is_rating).alias("_n"),
-                    F.max_by(F.col("_hdr_code"), header_line).alias("_last_hdr"))
-               .checkpoint())
+    summary = _staged(lines.groupBy("file_idx", "_chunk")
+                      .agg(F.sum(is_rating).alias("_n"),
+                           F.max_by(F.col("_hdr_code"), header_line).alias("_last_hdr")),
+                      "chunk-summary")
     earlier = (Window.partitionBy("file_idx").orderBy("_chunk")
                .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.withColumn("_carry", F.last("_last_hdr", ignorenulls=True).over(earlier))
-    return exclusive_prefix_sum(summary, ["file_idx", "_chunk"], "_n", "_offset")
+    return _staged(exclusive_prefix_sum(summary, ["file_idx", "_chunk"], "_n", "_offset"),
+                   "chunk-offsets")
+
+
+def _staged(df: DataFrame, name: str) -> DataFrame:
+    """Write a small intermediate table under the checkpoint folder and read it back."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def position_lines(classified: DataFrame, payload: list[str],
@@ -109,7 +125,7 @@ def position_lines(classified: DataFrame, payload: list[str],
     hdr_code = F.when(F.col("kind") == KIND_HEADER,
                       F.coalesce(F.col("header_id").cast("long"), F.lit(_BAD_HEADER)))
     lines = (classified.filter(F.col("kind") != KIND_BLANK)
-             .withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
+             .withColumn("_chunk", _chunk_of(F.col("line_no"), chunk_lines))
              .withColumn("_hdr_code", hdr_code))
     chunks = chunk_summaries(lines.select("file_idx", "line_no", "kind", "_chunk", "_hdr_code"),
                              chunk_lines)
@@ -142,13 +158,14 @@ def number_in_order(lines: DataFrame, out: str, chunk_lines: int = DEFAULT_CHUNK
     """Add ``out``: the 1-based position of each line among all lines ordered by
     ``(file_idx, line_no)``, without gaps; blank lines count like any other.
 
-    Same two levels as :func:`position_lines`: a checkpointed count per chunk and its
+    Same two levels as :func:`position_lines`: a staged count per chunk and its
     prefix sum give each chunk's start; a row number inside the chunk does the rest.
     """
-    chunked = lines.withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
-    counts = (chunked.groupBy("file_idx", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-              .checkpoint())
-    starts = exclusive_prefix_sum(counts, ["file_idx", "_chunk"], "_n", "_start")
+    chunked = lines.withColumn("_chunk", _chunk_of(F.col("line_no"), chunk_lines))
+    counts = _staged(chunked.groupBy("file_idx", "_chunk").agg(F.count(F.lit(1)).alias("_n")),
+                     "chunk-counts")
+    starts = _staged(exclusive_prefix_sum(counts, ["file_idx", "_chunk"], "_n", "_start"),
+                     "chunk-starts")
     w = Window.partitionBy("file_idx", "_chunk").orderBy("line_no")
     numbered = chunked.withColumn("_i", F.row_number().over(w))
     return (numbered.join(starts.select("file_idx", "_chunk", "_start"), ["file_idx", "_chunk"])

@@ -223,6 +223,23 @@ def star_counts(star: Star) -> DataFrame:
     return out
 
 
+def published_star(spark: SparkSession, tables_dir: str, tables: RawTables,
+                   stars_root: str) -> Star:
+    """The full-history star of the raw tables under ``tables_dir``, loaded once.
+
+    Stars are published under ``stars_root/<fingerprint>``, where the fingerprint
+    digests the input files; the newest complete star for unchanged inputs is
+    reused, and otherwise the full-history load runs first and publishes one.
+    """
+    from starmart.sinks import fs
+    names = ("rating_files", "rating_lines", "title_lines")
+    key = fs.fingerprint(spark, [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in names])
+    work = f"{stars_root}/{key}"
+    if snapshot.published_versions(spark, f"{work}/star"):
+        return open_star(spark, f"{work}/star")
+    return full_history_load(spark, tables, work)
+
+
 def full_history_load(spark: SparkSession, tables: RawTables, work_dir: str,
                       chunk_lines: int = DEFAULT_CHUNK_LINES) -> Star:
     """Uncapped extract and load of every bulk file; returns the published star.
@@ -231,7 +248,7 @@ def full_history_load(spark: SparkSession, tables: RawTables, work_dir: str,
     star is published under ``work_dir/star``.
     """
     staging = stage(spark, extract_ratings(bulk_lines(tables), None, chunk_lines),
-                    f"{work_dir}/extract/_staging")
+                    f"{work_dir}/extract/_staging-{snapshot_token()}")
     ex = build_extracts(tables, None, staging=staging)
     load_extracts(spark, ex, f"{work_dir}/star")
     return open_star(spark, f"{work_dir}/star")

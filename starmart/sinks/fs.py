@@ -58,3 +58,20 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files under ``paths`` (names, sizes, modification times),
+    which changes whenever any input file is added, removed or rewritten."""
+    import hashlib
+    h = hashlib.sha1()
+    for path in paths:
+        fs_, p = _fs(spark, path)
+        it = fs_.listFiles(p, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode("utf-8"))
+    return h.hexdigest()[:16]
