@@ -402,3 +402,59 @@ def conflicting_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delta rows refused by the key rule although their star differs."""
     _, result = _merged(spark, tables_dir)
     return D.conflicting_corrections(result.judged)
+
+
+# ------------------------------------------------------------------- sinks and layout
+
+
+def fact_table_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the star with a clustered layout; return January 2005 read back from it."""
+    from starmart.sinks import layout, snapshot
+    star = _star(spark, tables_dir)
+    root = new_run_dir(spark, "laid-out")
+    version = snapshot.publish(spark, root, star.tables(), layout=layout.LAYOUT)
+    fact_path = snapshot.table_paths(spark, root, version)["fact_rating"][0]
+    return layout.read_fact_range(spark, fact_path, 20050101, 20050131)
+
+
+def publish_star_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the star as version 1 of an empty target; return the newest version's counts."""
+    from starmart.sinks import snapshot
+    root = new_run_dir(spark, "snapshots")
+    snapshot.publish(spark, root, _star(spark, tables_dir).tables())
+    version, tables = snapshot.open_version(spark, root)
+    counts = W.star_counts(S.Star(tables["dim_pelicula"], tables["dim_usuario"],
+                                  tables["dim_fecha"], tables["fact_rating"]))
+    return counts.withColumn("snapshot", F.lit(version).cast("int"))
+
+
+def jdbc_star_export(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Export the star over JDBC twice (the second replaces the first) and return the
+    row counts read back from the database.
+
+    Without ``url`` an in-memory Derby database of this process is the target; it is
+    only visible inside this JVM, so use a real database URL on a cluster.
+    """
+    import uuid
+
+    from starmart.sinks import jdbc
+    target = url or f"jdbc:derby:memory:starmart_{uuid.uuid4().hex[:8]};create=true"
+    star = _star(spark, tables_dir)
+    jdbc.export_star(spark, star, target)
+    jdbc.export_star(spark, star, target)
+    parts = [jdbc.read_table(spark, target, name).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("table_name"), "rows") for name in jdbc.ORDER]
+    return R.union_all(*parts)
+
+
+def restart_after_stop(spark: SparkSession, tables_dir: str, stops: int = 2) -> DataFrame:
+    """Run the full-history load, stopping it after each of its first ``stops`` steps and
+    starting it again; return the finished star's counts."""
+    tables = read_raw_tables(spark, tables_dir)
+    run = new_run_dir(spark, "restart")
+    for step in range(1, stops + 1):
+        try:
+            W.resumable_full_history_load(spark, tables, run, stop_after=step)
+        except W.StopRequested:
+            pass
+    return W.star_counts(W.resumable_full_history_load(spark, tables, run))

@@ -303,3 +303,65 @@ def merge_deltas(spark: SparkSession, tables: RawTables, star_root: str,
     new_version = snapshot.publish(spark, star_root, new_tables, carry=carry)
     _, published = snapshot.open_version(spark, star_root, new_version)
     return MergeResult(new_version, judged, published["quarantine"])
+
+
+# --------------------------------------------------------------------------- restart
+
+
+class StopRequested(RuntimeError):
+    """Raised by :func:`resumable_full_history_load` when asked to stop after a step."""
+
+
+def _step(spark: SparkSession, work_dir: str, name: str, build) -> DataFrame:
+    """Run one durable step: reuse its recorded output, or write a fresh attempt and
+    record it. An attempt interrupted mid-write leaves an unrecorded folder that is
+    never read, so no row is ever read twice."""
+    from starmart.sinks import fs
+    marker = f"{work_dir}/steps/{name}/_DONE"
+    done = fs.read_marker(spark, marker)
+    if done:
+        return spark.read.parquet(done)
+    path = f"{work_dir}/steps/{name}/attempt-{snapshot_token()}"
+    build().write.mode("errorifexists").parquet(path)
+    fs.write_marker(spark, marker, path)
+    return spark.read.parquet(path)
+
+
+def resumable_full_history_load(spark: SparkSession, tables: RawTables, work_dir: str,
+                                stop_after: int | None = None,
+                                chunk_lines: int = DEFAULT_CHUNK_LINES) -> Star:
+    """The full-history load as durable steps that a restart resumes.
+
+    Each step's output is recorded in ``work_dir/steps`` only once it is completely
+    written; a restart reuses recorded steps and redoes the rest. The star is then
+    published under ``work_dir/star`` unless a complete version is already there.
+    Every step is deterministic, so the finished star equals that of one
+    uninterrupted run. ``stop_after`` stops the run after that many steps (for
+    drills of the restart path).
+    """
+    steps_done = 0
+
+    def tick() -> None:
+        nonlocal steps_done
+        steps_done += 1
+        if stop_after is not None and steps_done >= stop_after:
+            raise StopRequested(f"stopped after step {steps_done}")
+
+    root = f"{work_dir}/star"
+    if snapshot.published_versions(spark, root):
+        return open_star(spark, root)
+    staging = _step(spark, work_dir, "staging",
+                    lambda: extract_ratings(bulk_lines(tables), None, chunk_lines))
+    tick()
+    ex = build_extracts(tables, None, staging=staging)
+    movies = _step(spark, work_dir, "judged_movies", lambda: C.judge_movies(ex.movies))
+    tick()
+    facts = _step(spark, work_dir, "judged_facts", lambda: C.judge_facts(ex.facts))
+    tick()
+    users = _step(spark, work_dir, "users", lambda: ex.users)
+    tick()
+    dates = _step(spark, work_dir, "dates", lambda: ex.dates)
+    tick()
+    snapshot.publish(spark, root, {"dim_pelicula": C.loaded_movies(movies), "dim_usuario": users,
+                                   "dim_fecha": dates, "fact_rating": C.loaded_facts(facts)})
+    return open_star(spark, root)
