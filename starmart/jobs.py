@@ -458,3 +458,27 @@ def restart_after_stop(spark: SparkSession, tables_dir: str, stops: int = 2) ->
         except W.StopRequested:
             pass
     return W.star_counts(W.resumable_full_history_load(spark, tables, run))
+
+
+# -------------------------------------------------------------------------- streaming
+
+
+def _streamed(spark: SparkSession, tables_dir: str):
+    from starmart.streaming import ingest
+    return ingest(spark, tables_dir, new_run_dir(spark, "stream"))
+
+
+def stream_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the manifest through ingestion; return the resulting fact table."""
+    return _streamed(spark, tables_dir).fact()
+
+
+def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the manifest; return accepted ratings and star sums per rating date."""
+    return _streamed(spark, tables_dir).daily_counts()
+
+
+def stream_movie_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the manifest; return each movie's running count and mean rating."""
+    from starmart.streaming import movie_stats
+    return movie_stats(_streamed(spark, tables_dir))
