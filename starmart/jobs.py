@@ -367,6 +367,11 @@ def rating_bias_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.rating_bias_baseline(_star(spark, tables_dir))
 
 
+def movie_pair_cooccurrence(spark: SparkSession, tables_dir: str, min_co: int = 25) -> DataFrame:
+    from starmart.plans.pairs import movie_pair_cooccurrence as pairs
+    return pairs(_star(spark, tables_dir), min_co)
+
+
 # ------------------------------------------------------------------------------ deltas
 
 

@@ -115,3 +115,12 @@ def test_star_tables_from_load_match_lazy_star(spark, golden):
     counts = {r.table_name: r.rows for r in jobs.full_history_load(spark, golden).collect()}
     assert counts == {name: df.count() for name, df in lazy.tables().items()}
     assert R.top_movies(lazy).count() == 3
+
+
+def test_pair_blocks_agree_with_single_block(spark, sf001):
+    from starmart.plans.pairs import movie_pair_cooccurrence
+    star = W.build_star(read_raw_tables(spark, sf001))
+    whole = sorted(tuple(r) for r in movie_pair_cooccurrence(star, 5).collect())
+    small = sorted(tuple(r) for r in movie_pair_cooccurrence(
+        star, 5, block_movies=16, group_customers=7, chunk_customers=3).collect())
+    assert whole == small and len(whole) > 0
