@@ -372,6 +372,13 @@ def movie_pair_cooccurrence(spark: SparkSession, tables_dir: str, min_co: int =
     return pairs(_star(spark, tables_dir), min_co)
 
 
+def als_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Train the factor model and recommend ``k`` unseen catalogued movies per customer."""
+    from starmart.plans import recommend
+    star = _star(spark, tables_dir)
+    return recommend.recommend_unseen(star, recommend.train(star), k)
+
+
 # ------------------------------------------------------------------------------ deltas
 
 
