@@ -27,11 +27,15 @@ from starmart.session import new_run_dir
 from starmart.sources.tables import all_lines, bulk_lines, read_raw_tables
 
 
+def _stars_root(spark: SparkSession) -> str:
+    from starmart.session import checkpoint_root
+    return f"{checkpoint_root(spark)}/stars"
+
+
 def _star(spark: SparkSession, tables_dir: str) -> S.Star:
     """The published full-history star of these tables (loaded first when missing)."""
-    from starmart.session import checkpoint_root
     return W.published_star(spark, tables_dir, read_raw_tables(spark, tables_dir),
-                            f"{checkpoint_root(spark)}/stars")
+                            _stars_root(spark))
 
 
 def _staging(spark: SparkSession, tables_dir: str, max_rows: int | None) -> DataFrame:
@@ -241,9 +245,10 @@ def load_diagnostics(spark: SparkSession, tables_dir: str,
 
 
 def full_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Uncapped extract and load; returns the loaded row count of each star table."""
-    star = W.full_history_load(spark, read_raw_tables(spark, tables_dir),
-                               new_run_dir(spark, "full-history"))
+    """Uncapped extract and load, published as a new version of the star that the
+    reports read; returns the loaded row count of each star table."""
+    home = W.star_home(spark, tables_dir, _stars_root(spark))
+    star = W.full_history_load(spark, read_raw_tables(spark, tables_dir), home)
     return W.star_counts(star)
 
 
@@ -398,10 +403,13 @@ def late_rating_report(spark: SparkSession, tables_dir: str, lag_days: int = 30)
 
 
 def _merged(spark: SparkSession, tables_dir: str) -> tuple[str, W.MergeResult]:
+    """Merge the delta files into the published full-history star, publishing the
+    result in a fresh folder (the full-history star itself stays as it is)."""
     tables = read_raw_tables(spark, tables_dir)
+    _star(spark, tables_dir)
+    home = W.star_home(spark, tables_dir, _stars_root(spark))
     run = new_run_dir(spark, "merge")
-    W.full_history_load(spark, tables, run)
-    return run, W.merge_deltas(spark, tables, f"{run}/star")
+    return run, W.merge_deltas(spark, tables, f"{home}/star", target_root=f"{run}/star")
 
 
 def incremental_file_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -223,21 +223,24 @@ def star_counts(star: Star) -> DataFrame:
     return out
 
 
-def published_star(spark: SparkSession, tables_dir: str, tables: RawTables,
-                   stars_root: str) -> Star:
-    """The full-history star of the raw tables under ``tables_dir``, loaded once.
-
-    Stars are published under ``stars_root/<fingerprint>``, where the fingerprint
-    digests the input files; the newest complete star for unchanged inputs is
-    reused, and otherwise the full-history load runs first and publishes one.
-    """
+def star_home(spark: SparkSession, tables_dir: str, stars_root: str) -> str:
+    """The folder where full-history stars of the tables under ``tables_dir`` are
+    published: ``stars_root/<digest of the input files>``, so changed inputs get a new
+    home and a published star is never confused with one of other inputs."""
     from starmart.sinks import fs
     names = ("rating_files", "rating_lines", "title_lines")
     key = fs.fingerprint(spark, [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in names])
-    work = f"{stars_root}/{key}"
-    if snapshot.published_versions(spark, f"{work}/star"):
-        return open_star(spark, f"{work}/star")
-    return full_history_load(spark, tables, work)
+    return f"{stars_root}/{key}"
+
+
+def published_star(spark: SparkSession, tables_dir: str, tables: RawTables,
+                   stars_root: str) -> Star:
+    """The newest full-history star published for these inputs; when there is none
+    yet, the full-history load runs first and publishes one."""
+    home = star_home(spark, tables_dir, stars_root)
+    if snapshot.published_versions(spark, f"{home}/star"):
+        return open_star(spark, f"{home}/star")
+    return full_history_load(spark, tables, home)
 
 
 def full_history_load(spark: SparkSession, tables: RawTables, work_dir: str,
@@ -267,7 +270,8 @@ class MergeResult:
 
 
 def merge_deltas(spark: SparkSession, tables: RawTables, star_root: str,
-                 chunk_lines: int = DEFAULT_CHUNK_LINES) -> MergeResult:
+                 chunk_lines: int = DEFAULT_CHUNK_LINES,
+                 target_root: str | None = None) -> MergeResult:
     """Merge every delivered delta file into the newest star under ``star_root``.
 
     Delta ratings with a movie, a valid date and a star in 1..5 are ordered by
@@ -275,7 +279,9 @@ def merge_deltas(spark: SparkSession, tables: RawTables, star_root: str,
     earlier delta row, is refused. Accepted rows are appended as new files of the fact
     table (loaded rows are never rewritten), new customers and dates join their
     dimensions, and malformed lines are written to a ``quarantine`` table. The result
-    is a new snapshot version; merging the same files again adds nothing.
+    is a new snapshot version under ``target_root`` (default ``star_root``); its
+    tables reference the loaded files where they are, so nothing is copied. Merging
+    the same files again adds nothing.
     """
     from starmart.functions.dates import date_attributes
     from starmart.plans import deltas as D
@@ -283,7 +289,7 @@ def merge_deltas(spark: SparkSession, tables: RawTables, star_root: str,
 
     version, star = snapshot.open_version(spark, star_root)
     paths = snapshot.table_paths(spark, star_root, version)
-    work = f"{star_root}/_work/{snapshot_token()}"
+    work = f"{target_root or star_root}/_work/{snapshot_token()}"
     judged = stage(spark, D.judge_deltas(star["fact_rating"], D.delta_candidates(tables, chunk_lines)),
                    f"{work}/judged_deltas")
     accepted = judged.filter("accepted")
@@ -300,8 +306,9 @@ def merge_deltas(spark: SparkSession, tables: RawTables, star_root: str,
     }
     carry = {name: paths[name] for name in ("dim_pelicula", "dim_usuario", "dim_fecha",
                                             "fact_rating") if name in paths}
-    new_version = snapshot.publish(spark, star_root, new_tables, carry=carry)
-    _, published = snapshot.open_version(spark, star_root, new_version)
+    target = target_root or star_root
+    new_version = snapshot.publish(spark, target, new_tables, carry=carry)
+    _, published = snapshot.open_version(spark, target, new_version)
     return MergeResult(new_version, judged, published["quarantine"])
 
 
