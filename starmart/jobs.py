@@ -3,8 +3,9 @@
 ``tables_dir`` holds the raw Parquet tables ``rating_files``, ``rating_lines`` and
 ``title_lines``. Every job reads them whole; jobs that write (extracts, loads,
 snapshots) do so under a fresh folder below the session's checkpoint directory and
-return a DataFrame over what they wrote. Report jobs run on the uncapped
-full-history star, built lazily so that each report only computes what it needs.
+return a DataFrame over what they wrote. Report jobs read the uncapped full-history
+star that the full-history load published for the same input files (running that load
+first when none is published yet).
 """
 
 from __future__ import annotations
