@@ -17,7 +17,7 @@ from starmart.operators.lines import (KIND_HEADER, KIND_RATING, classify_lines,
                                       with_rating_fields, with_text)
 from starmart.operators.positioning import DEFAULT_CHUNK_LINES, position_lines, seq_of
 
-# The reference job's default row cap.
+# Default row cap of the extract: the first million rating lines.
 DEFAULT_MAX_ROWS = 1_000_000
 
 def classified_lines(lines: DataFrame) -> DataFrame:

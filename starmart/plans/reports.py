@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numeric import mean_rating, percent
 from starmart.plans.star import Star
 
-# Labels of the load check, exactly as the warehouse script prints them.
+# Labels of the load-check report, exact text with accents.
 TABLE_LABELS = (
     ("dim_pelicula", "Dimensión Película"),
     ("dim_usuario", "Dimensión Usuario"),

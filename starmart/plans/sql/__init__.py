@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the star and its reports return.
+"""Expected-result SQL (DuckDB dialect) stating what the star and its queries return.
 
 ``full_history_star.sql`` defines the star from the raw tables as common table
 expressions; each other file is the final query of one report over them. They serve
@@ -23,7 +23,7 @@ def star_query(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the report queries that have reference SQL."""
+    """Names of the queries that have expected-result SQL."""
     names = [p.name[:-4] for p in resources.files(__package__).iterdir()
              if p.name.endswith(".sql")]
     return sorted(n for n in names if n != STAR_PREFIX)

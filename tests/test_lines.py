@@ -1,4 +1,7 @@
-"""Line format rules: trimming, malformed lines within and past the cap, edge inputs."""
+"""Line format rules: trimming, malformed lines within and past the cap, edge inputs.
+
+All rating and title lines here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals that SQL, run by DuckDB over the same tables."""
+"""Every query with expected-result SQL equals that SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -13,20 +13,20 @@ NAMES = sql.available()
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, sf001, name):
+def test_query_matches_expected_sql(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), sf001, sql.star_query(name))
 
 
 @pytest.mark.parametrize("name", ["top_movies", "yearly_trend", "incremental_file_merge",
                                   "file_ingest_audit", "load_warehouse"])
-def test_query_matches_reference_sql_at_larger_scale(spark, sf01, name):
+def test_query_matches_expected_sql_at_larger_scale(spark, sf01, name):
     assert_same(getattr(jobs, name)(spark, sf01), sf01, sql.star_query(name))
 
 
 @pytest.mark.parametrize("name", ["top_movies", "table_counts", "file_ingest_audit",
                                   "malformed_line_quarantine", "duplicate_titles",
                                   "customer_activity"])
-def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_query_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     if name == "duplicate_titles":
         pytest.skip("folded-title grouping has no DuckDB equivalent")
     assert_same(getattr(jobs, name)(spark, odd_dir), odd_dir, sql.star_query(name))
