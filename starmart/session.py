@@ -45,16 +45,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     When the session has no such setting, a private folder is created and set as the
     session's checkpoint directory, so later calls and ``DataFrame.checkpoint`` agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or _own_roots.get(_app(spark))
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="starmart-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        _own_roots[_app(spark)] = root
     return root.rstrip("/")
 
 
+# Folders this process created because the session named none, per application.
+_own_roots: dict[str, str] = {}
+
+
+def _app(spark: SparkSession) -> str:
+    return spark.sparkContext.applicationId
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
