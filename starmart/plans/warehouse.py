@@ -225,12 +225,23 @@ def star_counts(star: Star) -> DataFrame:
 
 def star_home(spark: SparkSession, tables_dir: str, stars_root: str) -> str:
     """The folder where full-history stars of the tables under ``tables_dir`` are
-    published: ``stars_root/<digest of the input files>``, so changed inputs get a new
-    home and a published star is never confused with one of other inputs."""
+    published: ``stars_root/<digest of the code>-<digest of the input files>``, so
+    changed inputs or code get a new home and a published star is never confused
+    with one built from other inputs or by other code."""
     from starmart.sinks import fs
     names = ("rating_files", "rating_lines", "title_lines")
     key = fs.fingerprint(spark, [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in names])
-    return f"{stars_root}/{key}"
+    return f"{stars_root}/{_code_digest()}-{key}"
+
+
+def _code_digest() -> str:
+    """A digest of this library's source, so a star built by other code is not reused."""
+    import hashlib
+    from pathlib import Path
+    h = hashlib.sha1()
+    for path in sorted(Path(__file__).resolve().parents[1].rglob("*.py")):
+        h.update(path.read_bytes())
+    return h.hexdigest()[:10]
 
 
 def published_star(spark: SparkSession, tables_dir: str, tables: RawTables,

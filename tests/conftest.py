@@ -7,7 +7,6 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -23,10 +22,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="starmart-tests-")
     session = get_session("local[4]", app_name="starmart-tests", shuffle_partitions=4,
-                          extra={"spark.checkpoint.dir": scratch,
-                                 "spark.driver.memory": "4g"})
+                          extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
