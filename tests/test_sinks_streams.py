@@ -107,3 +107,27 @@ def test_plans_stay_in_the_jvm(spark, sf001):
     staging = jobs.extract_ratings(spark, sf001, None)
     plan = _plan(staging)
     assert "BatchEvalPython" not in plan and "Window" in plan
+
+
+def test_duplicate_titles_fold_case_and_accents(spark):
+    from starmart.plans.analytics import duplicate_titles
+    from starmart.plans.star import Star
+    # Made-up catalogue rows for the test.
+    movies = spark.createDataFrame(
+        [(1, "Café Étoile", 2000), (2, "CAFE ETOILE", 2001), (3, "Straße", 1990),
+         (4, "STRASSE", 1991), (5, "Sør", 1980), (6, "Sor", 1981), (7, "", 1800), (8, "", 1800),
+         (9, "Cafe  Etoile", 1999)],
+        "movie_id int, title string, year_of_release smallint")
+    empty = spark.createDataFrame([], "customer_id int")
+    star = Star(movies, empty, empty, empty)
+    got = sorted((r.title, r.movies, tuple(r.movie_ids)) for r in duplicate_titles(star).collect())
+    assert got == [("", 2, (7, 8)), ("Café Étoile", 2, (1, 2)), ("Straße", 2, (3, 4))]
+
+
+def test_jdbc_titles_round_trip(spark, star):
+    import uuid
+    from starmart.sinks import jdbc
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:8]};create=true"
+    jdbc.export_star(spark, star, url)
+    back = {r.movie_id: r.title for r in jdbc.read_table(spark, url, "dim_pelicula").collect()}
+    assert back == {r.movie_id: r.title for r in star.dim_pelicula.collect()}
