@@ -120,7 +120,7 @@ def position_lines(classified: DataFrame, payload: list[str],
       ``ratings_before + 1``.
 
     With ``max_ratings``, chunks that start at or after that many rating lines are
-    dropped on the summary side before the join, so their lines go no further.
+    dropped from the summary, and their lines before the shuffle.
     """
     hdr_code = F.when(F.col("kind") == KIND_HEADER,
                       F.coalesce(F.col("header_id").cast("long"), F.lit(_BAD_HEADER)))
@@ -131,6 +131,9 @@ def position_lines(classified: DataFrame, payload: list[str],
                              chunk_lines)
     if max_ratings is not None:
         chunks = chunks.filter(F.col("_offset") < F.lit(max_ratings))
+        # Drop the lines of chunks past the cap before they are shuffled: with a cap
+        # of a million ratings only a few chunks of a large input move at all.
+        lines = lines.join(chunks.select("file_idx", "_chunk"), ["file_idx", "_chunk"], "left_semi")
 
     is_rating = (F.col("kind") == KIND_RATING).cast("long")
     in_chunk = (Window.partitionBy("file_idx", "_chunk").orderBy("line_no")

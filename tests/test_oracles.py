@@ -30,3 +30,10 @@ def test_query_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     if name == "duplicate_titles":
         pytest.skip("folded-title grouping has no DuckDB equivalent")
     assert_same(getattr(jobs, name)(spark, odd_dir), odd_dir, sql.star_query(name))
+
+
+@pytest.mark.parametrize("cap", [1, 1000, 50000])
+def test_capped_extracts_match_expected_sql(spark, sf01, cap):
+    for name in ("cap_rating_records", "build_fact_extract", "build_user_dim"):
+        query = sql.star_query(name).replace("1000000", str(cap))
+        assert_same(getattr(jobs, name)(spark, sf01, max_rows=cap), sf01, query)
