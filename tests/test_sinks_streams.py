@@ -131,3 +131,15 @@ def test_jdbc_titles_round_trip(spark, star):
     jdbc.export_star(spark, star, url)
     back = {r.movie_id: r.title for r in jdbc.read_table(spark, url, "dim_pelicula").collect()}
     assert back == {r.movie_id: r.title for r in star.dim_pelicula.collect()}
+
+
+def test_merging_twice_adds_nothing(spark, sf001):
+    tables = read_raw_tables(spark, sf001)
+    run = tempfile.mkdtemp(prefix="merge-")
+    W.full_history_load(spark, tables, run)
+    first = W.merge_deltas(spark, tables, f"{run}/star")
+    n1 = W.open_star(spark, f"{run}/star").fact_rating.count()
+    second = W.merge_deltas(spark, tables, f"{run}/star")
+    assert second.version == first.version + 1
+    assert W.open_star(spark, f"{run}/star").fact_rating.count() == n1
+    assert second.judged.filter("accepted").count() == 0
