@@ -383,3 +383,11 @@ def resumable_full_history_load(spark: SparkSession, tables: RawTables, work_dir
     snapshot.publish(spark, root, {"dim_pelicula": C.loaded_movies(movies), "dim_usuario": users,
                                    "dim_fecha": dates, "fact_rating": C.loaded_facts(facts)})
     return open_star(spark, root)
+
+
+def run_etl_files(spark: SparkSession, rating_paths: list[str], titles_path: str, out_dir: str,
+                  max_rows: int | None = DEFAULT_MAX_ROWS) -> DataFrame:
+    """The extract job straight from text files: rating files in list order (their
+    names play no part) and the Latin-1 title catalogue. Returns ``table, rows``."""
+    from starmart.sources.text_files import read_text_sources
+    return run_etl(spark, read_text_sources(spark, rating_paths, titles_path), out_dir, max_rows)

@@ -44,3 +44,13 @@ def test_text_files_match_golden(spark):
                    ("Padded", 1994, 1)]
     titles_rows = {r.movie_id: r.title for r in star.dim_pelicula.collect()}
     assert titles_rows[4] == "Café Étoile"
+
+
+def test_run_etl_from_text_files(spark):
+    folder = tempfile.mkdtemp(prefix="text-etl-")
+    first = _write(folder, "z_first.txt", GOLDEN_FIRST)
+    second = _write(folder, "a_second.txt", GOLDEN_SECOND)
+    titles = _write(folder, "titles.csv", GOLDEN_TITLES)
+    out = tempfile.mkdtemp(prefix="text-etl-out-") + "/extract"
+    counts = {r.table: r.rows for r in W.run_etl_files(spark, [first, second], titles, out, 8).collect()}
+    assert counts == {"dim_pelicula": 5, "dim_usuario": 5, "dim_fecha": 5, "fact_rating": 6}
