@@ -46,6 +46,17 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         raise OSError(f"could not publish marker {path}")
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file only if nothing exists at ``path``; True when this call
+    created it (the file system decides between concurrent callers)."""
+    fs, p = _fs(spark, path)
+    try:
+        fs.create(p, False).close()
+        return True
+    except Exception:
+        return False
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """Text of a marker file, or None when it does not exist."""
     fs, p = _fs(spark, path)

@@ -35,6 +35,18 @@ def published_versions(spark: SparkSession, root: str) -> list[int]:
             if fs.exists(spark, f"{root}/{_version_name(v)}/{MARKER}")]
 
 
+def _claim_version(spark: SparkSession, root: str, attempts: int = 20) -> tuple[int, str]:
+    """Take the next version number by creating its folder's claim marker; a publisher
+    running at the same time gets the following number instead."""
+    for _ in range(attempts):
+        taken = _versions(spark, root)
+        version = (taken[-1] + 1) if taken else 1
+        base = f"{root}/{_version_name(version)}"
+        if fs.create_new(spark, f"{base}/_CLAIMED"):
+            return version, base
+    raise RuntimeError(f"could not claim a new version under {root}")
+
+
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             layout=None, carry: dict[str, list[str]] | None = None) -> int:
     """Write ``tables`` as a new version under ``root`` and mark it complete.
@@ -46,9 +58,7 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     rows are never rewritten. Tables are written in the given order (dimensions
     before the fact when listed first). Returns the new version number.
     """
-    taken = _versions(spark, root)
-    version = (taken[-1] + 1) if taken else 1
-    base = f"{root}/{_version_name(version)}"
+    version, base = _claim_version(spark, root)
     paths: dict[str, list[str]] = {}
     counts: dict[str, int] = {}
     for name, df in tables.items():
