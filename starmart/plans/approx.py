@@ -7,7 +7,7 @@ memory than any other; they merge map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.plans.reports import _fact_with_dates
@@ -57,7 +57,8 @@ def sampled_rating_distribution(star: Star, fraction: float = 0.01, seed: int =
     """Star distribution estimated from a ``fraction`` sample of the fact rows."""
     sample = sample_fact(star.fact_rating, fraction, seed)
     counts = sample.groupBy("rating_value").agg(F.count(F.lit(1)).alias("sample_rows"))
-    total = sample.agg(F.count(F.lit(1)).alias("t")).select("t").scalar()
+    # One row per star value: the sample's total is a window over those few rows.
+    total = F.sum("sample_rows").over(Window.partitionBy())
     return counts.select(F.col("rating_value").cast("tinyint").alias("rating_value"), "sample_rows",
                          (F.col("sample_rows") * 100.0 / total).alias("est_porcentaje"))
 

@@ -79,7 +79,9 @@ def top_movies_min_votes(star: Star, min_votes: int = 100, k: int = 10) -> DataF
 def rating_distribution(star: Star) -> DataFrame:
     """``rating_value, cantidad, porcentaje`` per star value present, ascending."""
     counts = star.fact_rating.groupBy("rating_value").agg(F.count(F.lit(1)).alias("cantidad"))
-    total = star.fact_rating.agg(F.count(F.lit(1)).alias("t")).select("t").scalar()
+    # The grand total comes from the grouped rows (one per star value), so the fact is
+    # scanned once; a window over at most a handful of rows is free.
+    total = F.sum("cantidad").over(Window.partitionBy())
     return (counts.select(F.col("rating_value").cast("tinyint").alias("rating_value"), "cantidad",
                           percent(F.col("cantidad"), total).alias("porcentaje"))
             .orderBy("rating_value"))
