@@ -30,8 +30,10 @@ def approx_heavy_hitter_movies(star: Star, share: float = 0.01) -> DataFrame:
     The counts are exact, which is within any stated error.
     """
     counts = star.fact_rating.groupBy("movie_id").agg(F.count(F.lit(1)).alias("c"))
-    total = counts.agg(F.sum("c").alias("t")).select("t").scalar()
-    return (counts.filter(F.col("c") >= F.lit(share) * total)
+    # One row per rated movie (bounded by the catalogue's ids): the total is a window
+    # over those rows, so the fact is read once.
+    total = F.sum("c").over(Window.partitionBy())
+    return (counts.withColumn("_t", total).filter(F.col("c") >= F.lit(share) * F.col("_t"))
             .select("movie_id", F.col("c").cast("double").alias("est_ratings")))
 
 
