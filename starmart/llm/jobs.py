@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import hash_tree
+from starmart.llm import decontaminate, hash_tree, line_dedup, packing, quality, simhash
 from starmart.llm.numbering import number_within
 from starmart.llm.tables import read_table, staged
 from starmart.llm.token_counts import token_count
@@ -49,3 +49,52 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     slots = number_within(staged(grown, "shards"), "shard", ["doc_id", "text_crc32"], "slot")
     return slots.select("doc_id", "size", "text_crc32", "law", "region", "rack", "shard",
                         "slot", "grown_shard")
+
+
+def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts, whether it fails the base rules, the probability that it is good
+    given its rules' votes, and whether it is kept."""
+    docs = read_table(spark, tables_dir, "documents")
+    rows = staged(docs.select("doc_id", quality.measured("text").alias("m"))
+                  .select("doc_id", "m.*"), "measured")
+    model = quality.fit(rows)
+    return (rows.withColumn("base_failed", quality.base_failed())
+            .withColumn("posterior", model.posterior(F.col("votes")))
+            .withColumn("kept", ~F.col("base_failed")
+                        & (F.col("posterior") >= quality.MIN_POSTERIOR)))
+
+
+def pack_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces and their places in training sequences of 4096 tokens:
+    ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"),
+                                  _tokenizer("word_bpe_49k.json"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint (16 hex digits) and the smallest id among the
+    documents linked to it: ``doc_id, fingerprint, component_id``."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in benchmark passages, from which items, and
+    whether that makes it contaminated."""
+    docs = read_table(spark, tables_dir, "documents")
+    shared = decontaminate.passages(F.col("text"), read_table(spark, tables_dir, "benchmark"))
+    items = F.array_join("shared.items", ",")
+    return (docs.select("doc_id", shared.alias("shared"))
+            .select("doc_id", "shared.n_words", "shared.n_hit",
+                    F.size("shared.items").cast("long").alias("n_items"),
+                    F.sha2(items, 256).alias("items_sha256"),
+                    decontaminate.is_contaminated(F.col("shared")).alias("contaminated")))
+
+
+def drop_boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its lines, how many of them go because many documents share them, and the
+    digest of what stays: ``doc_id, n_lines, n_dropped, kept_sha256``."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return (line_dedup.drop_shared_lines(docs, counts="lines")
+            .select("doc_id", "lines.n_lines", "lines.n_dropped",
+                    F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")))
