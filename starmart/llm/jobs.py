@@ -4,16 +4,26 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontaminate, hash_tree, line_dedup, packing, quality, simhash
+from starmart.llm import (
+    decontaminate, hash_tree, licences, line_dedup, packing, pii, quality, simhash, url_filter,
+)
 from starmart.llm.numbering import number_within
 from starmart.llm.tables import read_table, staged
 from starmart.llm.token_counts import token_count
 
 CONTEXT_TOKENS = 1024
 SHARDS = 24
+# Hosts and path starts that are let through or kept out.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 
 def _tokenizer(name: str) -> str:
@@ -98,3 +108,33 @@ def drop_boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (line_dedup.drop_shared_lines(docs, counts="lines")
             .select("doc_id", "lines.n_lines", "lines.n_dropped",
                     F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")))
+
+
+def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host and path, the longest rule that fits and the verdict: ``page_id, host,
+    path, rule, verdict``. A URL that no rule fits is allowed."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES, keep=("page_id",))
+
+
+def find_document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents, and lines of documents, that are a known licence text or notice: ``doc_id,
+    line_no`` (0 for the whole text)``, licence``."""
+    return licences.find_licences(read_table(spark, tables_dir, "documents"))
+
+
+def find_document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the personal data of each kind found by pattern, the digest of their spans,
+    and all spans with those that their contexts revealed, as ``kind:start:end``."""
+    found = pii.find_personal_data(read_table(spark, tables_dir, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("seeds", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(joined(F.col("seeds")), 256).alias("base_sha256"),
+                        joined(F.array_sort(F.concat("seeds", "learned"))).alias("spans"),
+                        F.size("learned").cast("long").alias("n_learned"))
