@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The documented spelling of a rating date.
 DATE_PATTERN = "yyyy-MM-dd"
-DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def parse_date_strict(text: Column) -> Column:
-    """The date named by ``text`` when it is exactly four digits, '-', two digits, '-',
-    two digits and a real calendar day; otherwise null. No trimming, no other
-    spellings, leap years respected."""
-    return F.when(text.rlike(DATE_SHAPE), F.try_to_date(text, DATE_PATTERN))
+def parse_date_strict(text: Column, date_format: str = DATE_PATTERN) -> Column:
+    """The date named by ``text`` when it is a real calendar day spelled exactly as
+    ``date_format`` says; otherwise null. The format consists of ``yyyy``, ``MM`` and
+    ``dd`` once each and of other characters that are not letters, which stand for
+    themselves. No trimming, no other spellings, leap years respected."""
+    fields = re.findall("[A-Za-z]+", date_format)
+    if sorted(fields) != ["MM", "dd", "yyyy"]:
+        raise ValueError(f"not a format of yyyy, MM and dd: {date_format!r}")
+    shape = "".join(f"[0-9]{{{len(part)}}}" if part in fields else re.escape(part)
+                    for part in re.split("([A-Za-z]+)", date_format))
+    return F.when(text.rlike(f"^{shape}$"), F.try_to_date(text, date_format))
 
 
 def date_key(d: Column) -> Column:
@@ -34,9 +41,3 @@ def date_attributes(d: Column) -> list[Column]:
         # ISO-8601 week, kept beside the calendar year: 2005-01-01 is week 53.
         F.weekofyear(d).cast("tinyint").alias("week_of_year"),
     ]
-
-
-def key_to_date(key: Column) -> Column:
-    """Inverse of ``date_key``."""
-    return F.make_date((key / 10000).cast("int"), ((key / 100) % 100).cast("int"),
-                       (key % 100).cast("int"))

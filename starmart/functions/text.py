@@ -27,11 +27,6 @@ def strip_ws(col: Column | str) -> Column:
     return F.when(clean, c).otherwise(F.btrim(c, F.lit(WHITESPACE_CHARS)))
 
 
-def is_header(text: Column) -> Column:
-    """A trimmed, non-empty line that ends in ':' opens a movie block."""
-    return text.endswith(":")
-
-
 def header_id(text: Column) -> Column:
     """The integer written before the final ':' of a header line; null if there is none."""
     return to_int(text.substr(F.lit(1), F.length(text) - 1))

@@ -19,6 +19,7 @@ from starmart.operators import titles as T
 from starmart.operators.positioning import number_in_order
 from starmart.plans import analytics as A
 from starmart.plans import approx as P
+from starmart.plans import deliveries as V
 from starmart.plans import deltas as D
 from starmart.plans import extract as X
 from starmart.plans import reports as R
@@ -129,6 +130,15 @@ def extract_ratings(spark: SparkSession, tables_dir: str,
     return _staging(spark, tables_dir, max_rows)
 
 
+def extract_with_rejects(spark: SparkSession, tables_dir: str,
+                         max_rows: int | None = None) -> DataFrame:
+    """Staging rows of all files, bulk and delta; malformed lines take no number and are
+    written to a table of their own under the run's folder."""
+    lines, run = all_lines(read_raw_tables(spark, tables_dir)), new_run_dir(spark, "with-rejects")
+    W.stage(spark, L.malformed_lines(lines), f"{run}/rejects")
+    return W.stage(spark, X.extract_ratings(lines, max_rows, on_malformed=X.REJECT), f"{run}/staging")
+
+
 def build_movie_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The movie extract of the whole catalogue."""
     t = read_raw_tables(spark, tables_dir)
@@ -205,16 +215,13 @@ def run_etl(spark: SparkSession, tables_dir: str,
 
 def export_movie_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the movie CSV and return its data lines, numbered from 1."""
-    from starmart.sinks.csv import write_movie_csv
+    from starmart.sinks.csv import movie_csv_file, write_movie_csv
+    from starmart.sources.text_files import numbered_lines
     out = new_run_dir(spark, "movie-csv")
     write_movie_csv(T.movie_extract(read_raw_tables(spark, tables_dir).title_lines), out)
-    text = spark.read.option("lineSep", "\n").text(out)
-    numbered = text.withColumn("_i", F.monotonically_increasing_id())
-    from pyspark.sql import Window
-    # One file written by one task: its lines sit in one partition in file order.
-    w = Window.partitionBy(F.spark_partition_id()).orderBy("_i")
-    return (numbered.withColumn("_n", F.row_number().over(w) - 1).filter(F.col("_n") >= 1)
-            .select(F.col("_n").cast("long").alias("line_no"), F.col("value").alias("text")))
+    lines = numbered_lines(spark, [movie_csv_file(spark, out)])
+    return (lines.filter(F.col("line_no") > 1)
+            .select((F.col("line_no") - 1).alias("line_no"), F.col("raw").cast("string").alias("text")))
 
 
 def csv_extract_round_trip(spark: SparkSession, tables_dir: str,
@@ -352,6 +359,23 @@ def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.unrated_movies(_star(spark, tables_dir))
 
 
+def movie_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.movie_rating_trend(_star(spark, tables_dir))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.customer_retention(_star(spark, tables_dir))
+
+
+def title_year_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.title_year_outliers(_star(spark, tables_dir))
+
+
+def movie_title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every title and release year the catalogue has given each movie."""
+    return T.title_history(T.movie_extract(read_raw_tables(spark, tables_dir).title_lines))
+
+
 def approx_yearly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.approx_yearly_active_users(_star(spark, tables_dir))
 
@@ -425,6 +449,41 @@ def conflicting_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.conflicting_corrections(result.judged)
 
 
+def _deliveries(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The receipts and the lines of repeated deliveries."""
+    return tuple(spark.read.parquet(f"{tables_dir}/{name}.parquet")
+                 for name in ("file_receipts", "redelivered_lines"))
+
+
+def verify_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery's actual size and MD5, whether it is intact, and what it is a copy of."""
+    receipts, redelivered = _deliveries(spark, tables_dir)
+    return V.verify_deliveries(receipts, read_raw_tables(spark, tables_dir).rating_lines, redelivered)
+
+
+def restate_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table once every delta file counts with its latest intact delivery.
+
+    The deltas are merged anew into the full-history star and published as one version, so
+    ratings that only replaced content held are gone.
+    """
+    tables, (_, redelivered) = read_raw_tables(spark, tables_dir), _deliveries(spark, tables_dir)
+    _star(spark, tables_dir)
+    home, run = W.star_home(spark, tables_dir, _stars_root(spark)), new_run_dir(spark, "restate")
+    verified = W.stage(spark, verify_deliveries(spark, tables_dir), f"{run}/verified")
+    restated = V.restated_tables(tables, verified, redelivered)
+    W.merge_deltas(spark, restated, f"{home}/star", target_root=f"{run}/star")
+    return W.open_star(spark, f"{run}/star").fact_rating
+
+
+def score_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The error of the bias model, fitted on the full-history star, on the ratings that the
+    delta files add to it."""
+    run, merged = _merged(spark, tables_dir)
+    biases = W.stage(spark, P.rating_bias_baseline(_star(spark, tables_dir)), f"{run}/biases")
+    return P.score_predictions(biases, D.new_fact_rows(merged.judged))
+
+
 # ------------------------------------------------------------------- sinks and layout
 
 
@@ -463,30 +522,25 @@ def jdbc_star_export(spark: SparkSession, tables_dir: str, url: str | None = Non
     star = _star(spark, tables_dir)
     jdbc.export_star(spark, star, target)
     jdbc.export_star(spark, star, target)
-    parts = [jdbc.read_table(spark, target, name).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(name).alias("table_name"), "rows") for name in jdbc.ORDER]
-    return R.union_all(*parts)
+    return R.union_all(*(jdbc.count_rows(spark, target, name) for name in jdbc.ORDER))
 
 
-def restart_after_stop(spark: SparkSession, tables_dir: str, stops: int = 2) -> DataFrame:
-    """Run the full-history load, stopping it after each of its first ``stops`` steps and
-    starting it again; return the finished star's counts."""
-    tables = read_raw_tables(spark, tables_dir)
-    run = new_run_dir(spark, "restart")
-    for step in range(1, stops + 1):
-        try:
-            W.resumable_full_history_load(spark, tables, run, stop_after=step)
-        except W.StopRequested:
-            pass
-    return W.star_counts(W.resumable_full_history_load(spark, tables, run))
+def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full-history load as a job that may be stopped at any moment and started again;
+    returns the finished star's counts. Its progress is kept in a folder named after the
+    inputs, so a new process goes on where the last one stopped."""
+    home = f"{W.star_home(spark, tables_dir, _stars_root(spark))}/resumable"
+    return W.star_counts(W.resumable_full_history_load(spark, read_raw_tables(spark, tables_dir), home))
 
 
 # -------------------------------------------------------------------------- streaming
 
 
 def _streamed(spark: SparkSession, tables_dir: str):
+    """The stream's state after everything available; it resumes what an earlier process did."""
     from starmart.streaming import ingest
-    return ingest(spark, tables_dir, new_run_dir(spark, "stream"))
+    home = W.star_home(spark, tables_dir, _stars_root(spark))
+    return ingest(spark, tables_dir, f"{home}/stream")
 
 
 def stream_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import parse_date_strict
 from starmart.functions.text import header_id, split_all, strip_ws, to_int
 
 KIND_BLANK = "blank"
 KIND_HEADER = "header"
 KIND_RATING = "rating"
+# A rating line that was set aside because it breaks the line format.
+KIND_MALFORMED = "malformed"
 
 REASON_FIELD_COUNT = "field_count"
 REASON_NOT_INTEGER = "not_integer"
@@ -79,6 +80,14 @@ def with_rating_fields(lines: DataFrame) -> DataFrame:
             .drop("_parts", "_nf", "_c", "_r"))
 
 
+def set_malformed_aside(classified: DataFrame) -> DataFrame:
+    """Give malformed rating lines among classified lines a kind of their own, so that they
+    are neither numbered nor parsed further."""
+    judged = with_rating_fields(classified)
+    kind = F.when(F.col("malformed_reason").isNotNull(), KIND_MALFORMED).otherwise(F.col("kind"))
+    return judged.withColumn("kind", kind).drop("customer_id", "rating", "date", "malformed_reason")
+
+
 def parse_rating_records(lines: DataFrame) -> DataFrame:
     """Well-formed rating lines: ``file_idx, line_no, customer_id, rating, date``.
 
@@ -97,8 +106,3 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     parsed = with_rating_fields(classify_lines(with_text(lines)))
     return (parsed.filter(F.col("malformed_reason").isNotNull())
             .select("file_idx", "line_no", "line", F.col("malformed_reason").alias("reason")))
-
-
-def valid_date(date_text: Column) -> Column:
-    """The date of a staging date text, or null when it is not a strict yyyy-MM-dd day."""
-    return parse_date_strict(date_text)

@@ -17,6 +17,8 @@ No task ever holds more than one chunk of lines, whatever the file sizes or skew
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +105,30 @@ def _staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def first_lines(lines: DataFrame, max_ratings: int, classify: Callable[[DataFrame], DataFrame],
+                margin: float = 1.1) -> DataFrame:
+    """``lines`` up to a place in ``(file_idx, line_no)`` order by which ``max_ratings`` rating
+    lines have come, or all of them when there are fewer.
+
+    Lines are counted per file from the ``file_idx`` column alone. The place is where slightly
+    more lines than the cap have passed; if too many of them are no ratings, it moves on. Its
+    two bounds are constants, so they reach the scan and skip the files and row groups after it.
+    """
+    counts = _staged(lines.groupBy("file_idx").agg(F.count(F.lit(1)).alias("_n")), "file-lines")
+    starts = _staged(exclusive_prefix_sum(counts, ["file_idx"], "_n", "_before"), "file-starts")
+    total = starts.agg(F.max(F.col("_before") + F.col("_n"))).first()[0] or 0
+    wanted = int(max_ratings * margin) + 1
+    while wanted < total:
+        last = starts.filter(F.col("_before") < wanted).orderBy(F.desc("file_idx")).first()
+        place = ((F.col("file_idx") < last.file_idx)
+                 | ((F.col("file_idx") == last.file_idx) & (F.col("line_no") <= wanted - last._before)))
+        head = lines.filter((F.col("file_idx") <= last.file_idx) & place)
+        if classify(head).filter(F.col("kind") == KIND_RATING).count() >= max_ratings:
+            return head
+        wanted *= 2
+    return lines
+
+
 def position_lines(classified: DataFrame, payload: list[str],
                    chunk_lines: int = DEFAULT_CHUNK_LINES,
                    max_ratings: int | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import decode_latin1, is_digits, split_bounded, strip_ws, to_int
@@ -35,9 +35,10 @@ def parse_title_records(decoded: DataFrame) -> DataFrame:
 
 def release_year(year_text: Column, default: int = DEFAULT_RELEASE_YEAR) -> Column:
     """The year when the text is one or more ASCII digits and nothing else, else
-    ``default``: 'NULL', empty text, ' 1999' and '1999.0' all give the default."""
-    return (F.when(is_digits(year_text), year_text.try_cast("smallint"))
-            .otherwise(F.lit(default)).cast("smallint"))
+    ``default``: 'NULL', empty text, ' 1999' and '1999.0' all give the default, and so do
+    digits above 32767, which no year column can hold. Never null."""
+    year = F.when(is_digits(year_text), year_text.try_cast("smallint"))
+    return F.coalesce(year, F.lit(default)).cast("smallint")
 
 
 def with_release_year(records: DataFrame, default: int = DEFAULT_RELEASE_YEAR) -> DataFrame:
@@ -58,3 +59,21 @@ def movie_extract(title_lines: DataFrame, default_year: int = DEFAULT_RELEASE_YE
     """
     records = with_release_year(parse_title_records(decode_titles(title_lines)), default_year)
     return records.select("line_no", "movie_id", "title", "year_of_release")
+
+
+def title_history(movie_extract: DataFrame) -> DataFrame:
+    """Every title and release year the catalogue has given a movie: ``movie_id, version,
+    title, year_of_release, from_line, is_current``.
+
+    A record opens a version when it differs from the movie's record before it, so a title
+    that returns opens a new one. Records without a movie id have no history. A window holds
+    the records of one movie.
+    """
+    by_line = Window.partitionBy("movie_id").orderBy("line_no")
+    value = F.struct("title", "year_of_release")
+    opened = (movie_extract.filter(F.col("movie_id").isNotNull())
+              .withColumn("_new", ~value.eqNullSafe(F.lag(value).over(by_line)))
+              .filter("_new"))
+    return opened.select("movie_id", F.row_number().over(by_line).alias("version"), "title",
+                         "year_of_release", F.col("line_no").alias("from_line"),
+                         F.lead("line_no").over(by_line).isNull().alias("is_current"))

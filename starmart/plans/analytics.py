@@ -9,12 +9,8 @@ calendar day.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.functions.numeric import mean_from_sum, mean_rating, percent, round_ratio
 from starmart.plans.reports import _fact_with_dates
@@ -172,8 +168,10 @@ def monthly_trend(star: Star) -> DataFrame:
 
 def calendar_rollup(star: Star) -> DataFrame:
     """Counts and means along year > quarter > month, with subtotals and a grand total."""
-    agg = (_fact_with_dates(star).rollup("year", "quarter", "month")
-           .agg(F.count(F.lit(1)).alias("total_ratings"), mean_rating().alias("avg_rating"),
+    months = (_fact_with_dates(star).groupBy("year", "quarter", "month")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating_value").cast("long")).alias("s")))
+    agg = (months.rollup("year", "quarter", "month")
+           .agg(F.sum("n").alias("total_ratings"), _mean(F.sum("s"), F.sum("n")).alias("avg_rating"),
                 F.grouping_id().alias("_g")))
     level = (F.when(F.col("_g") == 0, "month").when(F.col("_g") == 1, "quarter")
              .when(F.col("_g") == 3, "year").otherwise("all"))
@@ -194,16 +192,13 @@ def unrated_movies(star: Star) -> DataFrame:
     return star.dim_pelicula.join(rated, "movie_id", "left_anti")
 
 
-@F.pandas_udf(T.StringType())
-def fold_title(titles: pd.Series) -> pd.Series:
-    """Case- and accent-insensitive comparison key: Unicode case folding, canonical
-    decomposition, combining marks dropped."""
-    def fold(t):
-        if t is None:
-            return None
-        d = unicodedata.normalize("NFD", t.casefold())
-        return "".join(ch for ch in d if not unicodedata.combining(ch))
-    return titles.map(fold)
+# Accented lower-case Latin-1 letters and their base letters.
+_ACCENTED, _BASE = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ", "aaaaaaceeeeiiiinooooouuuuyy"
+
+
+def fold_title(title: Column) -> Column:
+    """Case- and accent-insensitive comparison key of a Latin-1 title."""
+    return F.replace(F.translate(F.lower(title), _ACCENTED, _BASE), F.lit("ß"), F.lit("ss"))
 
 
 def duplicate_titles(star: Star) -> DataFrame:
@@ -212,9 +207,45 @@ def duplicate_titles(star: Star) -> DataFrame:
 
     Groups hold movies of one catalogue, which is bounded in size.
     """
-    keyed = star.dim_pelicula.select("movie_id", "title", fold_title("title").alias("_k"))
+    keyed = star.dim_pelicula.select("movie_id", "title", fold_title(F.col("title")).alias("_k"))
     groups = (keyed.groupBy("_k")
               .agg(F.min_by("title", "movie_id").alias("title"),
                    F.count(F.lit(1)).alias("movies"),
                    F.sort_array(F.collect_list("movie_id")).alias("movie_ids")))
     return groups.filter(F.col("movies") >= 2).select("title", "movies", "movie_ids")
+
+
+def movie_rating_trend(star: Star) -> DataFrame:
+    """Ratings and mean star of every rated movie in each calendar year of rating."""
+    return (_fact_with_dates(star).groupBy("movie_id", "year")
+            .agg(F.count(F.lit(1)).alias("total_ratings"), mean_rating().alias("avg_rating")))
+
+
+def customer_retention(star: Star, months_later: tuple[int, ...] = (3, 6, 12)) -> DataFrame:
+    """Per month of first rating: its customers, and how many of them rate again exactly so
+    many calendar months later (``active_<months>``).
+
+    The fact is reduced to the months in which a customer rated, and these to one row per
+    customer, before cohorts are counted.
+    """
+    def months(key: Column) -> Column:
+        return (F.floor(key / 10000) * 12 + F.floor(key / 100) % 100 - 1).cast("int")
+
+    rated = star.fact_rating.select("customer_id", months(F.col("date_key")).alias("m"))
+    per_customer = (rated.groupBy("customer_id").agg(F.min("m").alias("first"),
+                                                     F.collect_set("m").alias("active")))
+    later = [F.count_if(F.array_contains("active", F.col("first") + n)).alias(f"active_{n}")
+             for n in months_later]
+    return (per_customer.groupBy("first").agg(F.count(F.lit(1)).alias("customers"), *later)
+            .select(F.floor(F.col("first") / 12).cast("smallint").alias("year"),
+                    (F.col("first") % 12 + 1).cast("tinyint").alias("month"), "customers",
+                    *(f"active_{n}" for n in months_later)))
+
+
+def title_year_outliers(star: Star) -> DataFrame:
+    """Catalogued movies whose first rating lies in a year before their release year."""
+    first = star.fact_rating.groupBy("movie_id").agg(F.min("date_key").alias("date_key"))
+    return (star.dim_pelicula.join(first, "movie_id")
+            .filter(F.floor(F.col("date_key") / 10000) < F.col("year_of_release"))
+            .join(star.dim_fecha.select("date_key", "full_date"), "date_key")
+            .select("movie_id", "title", "year_of_release", F.col("full_date").alias("first_date")))

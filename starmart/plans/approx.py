@@ -114,3 +114,26 @@ def predict(biases: DataFrame, pairs: DataFrame) -> DataFrame:
          .withColumn("prediction", F.least(F.lit(5.0), F.greatest(
              F.lit(1.0), mu + F.coalesce("b_u", F.lit(0.0)) + F.coalesce("b_m", F.lit(0.0))))))
     return p.select("customer_id", "movie_id", "prediction")
+
+
+def score_predictions(biases: DataFrame, ratings: DataFrame) -> DataFrame:
+    """How far three predictions are from ``ratings`` (``customer_id, movie_id, rating_value``)
+    that the model has not seen: ``model, ratings, rmse`` for the global mean, with the movie's
+    bias, and with the customer's too. ``biases`` is a stored :func:`rating_bias_baseline`."""
+    mu = biases.filter(F.col("entity") == "global").select("bias").scalar()
+
+    def of(entity: str, key: str) -> DataFrame:
+        return biases.filter(F.col("entity") == entity).select(
+            F.col("id").alias(key), F.col("bias").alias(f"b_{entity}"))
+
+    known = (ratings.join(of("movie", "movie_id"), "movie_id", "left")
+             .join(of("customer", "customer_id"), "customer_id", "left")
+             .fillna(0.0, ["b_movie", "b_customer"]).withColumn("mu", mu))
+    predictions = {"global": F.col("mu"), "movie": F.col("mu") + F.col("b_movie"),
+                   "movie_customer": F.col("mu") + F.col("b_movie") + F.col("b_customer")}
+    errors = [F.avg(F.pow(F.col("rating_value") - F.least(F.lit(5.0), F.greatest(F.lit(1.0), p)), 2))
+              .alias(name) for name, p in predictions.items()]
+    scores = known.agg(F.count(F.lit(1)).alias("ratings"), *errors)
+    rows = F.array(*(F.struct(F.lit(n).alias("model"), F.sqrt(n).alias("rmse")) for n in predictions))
+    return (scores.select("ratings", F.explode(rows).alias("_s"))
+            .select("_s.model", "ratings", "_s.rmse"))

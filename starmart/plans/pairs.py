@@ -1,8 +1,8 @@
 """Movie pairs rated by many of the same customers, as a blocked sparse matrix product.
 
 With A the customer-by-movie incidence matrix (1 where a customer rated a catalogued
-movie), the co-rater counts are the entries of AᵀA. Movies are cut into blocks of
-``block_movies`` ids and customers into hash groups; each task multiplies the
+movie), the co-rater counts are the entries of AᵀA. The rated movies of the catalogue are
+numbered 0, 1, ... and cut into blocks of ``block_movies``, customers into hash groups; each task multiplies the
 customer-by-movie slices of one customer group for one pair of movie blocks, in
 chunks of customers, and emits only the summed block (one row per movie pair with a
 non-zero count in that group). The partial counts are then summed per pair across
@@ -14,18 +14,18 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.plans.star import Star
 
-_OUT_SCHEMA = "movie_a int, movie_b int, n long"
+_OUT_SCHEMA = "a int, b int, n long"
 
 
 def _block_product(block_movies: int, chunk_customers: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
-        cust, local = pd.factorize(pdf["customer_id"])[0], pdf["movie_id"].to_numpy() % block_movies
+        cust, local = pd.factorize(pdf["customer_id"])[0], pdf["_number"].to_numpy() % block_movies
         side = pdf["_side"].to_numpy()
         n_cust = int(cust.max()) + 1 if len(cust) else 0
         acc = np.zeros((block_movies, block_movies), dtype=np.int64)
@@ -45,7 +45,7 @@ def _block_product(block_movies: int, chunk_customers: int):
         i, j = np.nonzero(acc)
         ma, mb = lo * block_movies + i, hi * block_movies + j
         keep = ma < mb
-        return pd.DataFrame({"movie_a": ma[keep].astype(np.int32), "movie_b": mb[keep].astype(np.int32),
+        return pd.DataFrame({"a": ma[keep].astype(np.int32), "b": mb[keep].astype(np.int32),
                              "n": acc[i[keep], j[keep]]})
     return run
 
@@ -54,19 +54,27 @@ def movie_pair_cooccurrence(star: Star, min_co: int = 25, block_movies: int = 10
                             group_customers: int = 20000, chunk_customers: int = 4096) -> DataFrame:
     """``movie_a, movie_b, co_raters`` for catalogued movie pairs (movie_a < movie_b)
     with at least ``min_co`` distinct customers who rated both."""
+    # One row per catalogued movie with ratings, so one task can number them.
+    numbers = (star.dim_pelicula.select("movie_id")
+               .join(star.fact_rating.select("movie_id").distinct(), "movie_id", "left_semi")
+               .withColumn("_number", F.row_number().over(Window.orderBy("movie_id")) - 1))
     rated = (star.fact_rating.select("customer_id", "movie_id").distinct()
-             .join(star.dim_pelicula.select("movie_id"), "movie_id", "left_semi"))
-    stats = rated.agg(F.max("movie_id").alias("m"), F.count_distinct("customer_id").alias("u"))
+             .join(numbers, "movie_id").select("customer_id", "_number"))
+    stats = rated.agg(F.max("_number").alias("m"), F.count_distinct("customer_id").alias("u"))
     n_blocks = stats.select((F.floor(F.col("m") / block_movies) + 1).alias("b")).scalar()
     n_groups = stats.select(F.greatest(F.lit(1), F.ceil(F.col("u") / group_customers)).alias("g")).scalar()
-    block = F.floor(F.col("movie_id") / block_movies).cast("int")
+    block = F.floor(F.col("_number") / block_movies).cast("int")
     other = F.explode(F.sequence(F.lit(0), (n_blocks - 1).cast("int"))).alias("_other")
-    tagged = (rated.select("customer_id", "movie_id", block.alias("_block"), other)
-              .select("customer_id", "movie_id",
+    tagged = (rated.select("customer_id", "_number", block.alias("_block"), other)
+              .select("customer_id", "_number",
                       F.least("_block", "_other").alias("_lo"), F.greatest("_block", "_other").alias("_hi"),
                       F.when(F.col("_block") <= F.col("_other"), 0).otherwise(1).alias("_side"))
               .withColumn("_group", F.pmod(F.xxhash64("customer_id"), n_groups.cast("long"))))
     partial = (tagged.groupBy("_group", "_lo", "_hi")
                .applyInPandas(_block_product(block_movies, chunk_customers), _OUT_SCHEMA))
-    return (partial.groupBy("movie_a", "movie_b").agg(F.sum("n").alias("co_raters"))
-            .filter(F.col("co_raters") >= min_co))
+    pairs = (partial.groupBy("a", "b").agg(F.sum("n").alias("co_raters"))
+             .filter(F.col("co_raters") >= min_co))
+    for side in ("a", "b"):
+        pairs = pairs.join(numbers.select(F.col("_number").alias(side),
+                                          F.col("movie_id").alias(f"movie_{side}")), side)
+    return pairs.select("movie_a", "movie_b", "co_raters")

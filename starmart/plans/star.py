@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_attributes, date_key, parse_date_strict
+from starmart.functions.dates import DATE_PATTERN, date_attributes, date_key, parse_date_strict
 from starmart.operators.positioning import exclusive_prefix_sum
 
 
@@ -34,31 +34,31 @@ def build_user_dim(staging: DataFrame) -> DataFrame:
     return staging.select(F.col("customer_id").cast("int").alias("customer_id")).distinct()
 
 
-def valid_rating_dates(staging: DataFrame) -> DataFrame:
+def valid_rating_dates(staging: DataFrame, date_format: str = DATE_PATTERN) -> DataFrame:
     """One row per distinct staging date text with its strict parse (null if invalid)."""
     texts = staging.select(F.col("date").alias("date_text")).distinct()
-    return texts.select("date_text", parse_date_strict(F.col("date_text")).alias("full_date"))
+    return texts.select("date_text", parse_date_strict(F.col("date_text"), date_format).alias("full_date"))
 
 
-def build_date_dim(staging: DataFrame) -> DataFrame:
+def build_date_dim(staging: DataFrame, date_format: str = DATE_PATTERN) -> DataFrame:
     """One row per distinct valid date observed in staging, with calendar attributes.
 
     Dates are parsed per row and deduplicated as dates (4-byte keys, map-side partial
     aggregation); attributes are computed once per distinct date.
     """
-    dates = (staging.select(parse_date_strict(F.col("date")).alias("d"))
+    dates = (staging.select(parse_date_strict(F.col("date"), date_format).alias("d"))
              .filter(F.col("d").isNotNull()).distinct())
     return dates.select(*date_attributes(F.col("d")))
 
 
-def build_fact_extract(staging: DataFrame) -> DataFrame:
+def build_fact_extract(staging: DataFrame, date_format: str = DATE_PATTERN) -> DataFrame:
     """Staging rows with a movie and a valid date, keyed to the date dimension.
 
     The date key of a valid date is its YYYYMMDD number, which is exactly the key the
     date dimension built from the same rows gives it, so no join is needed. Repeated
     keys, stars outside 1..5 and uncatalogued movies stay; the load judges them.
     """
-    d = parse_date_strict(F.col("date"))
+    d = parse_date_strict(F.col("date"), date_format)
     return (staging.filter(F.col("movie_id").isNotNull() & d.isNotNull())
             .select("seq", F.col("customer_id").cast("int").alias("customer_id"),
                     F.col("movie_id").cast("int").alias("movie_id"),

@@ -14,15 +14,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schemas
+from starmart.functions.dates import DATE_PATTERN
 from starmart.operators import constraints as C
 from starmart.operators.positioning import DEFAULT_CHUNK_LINES
 from starmart.operators.titles import movie_extract
 from starmart.plans.extract import DEFAULT_MAX_ROWS, extract_ratings
 from starmart.plans.star import (Star, build_date_dim, build_fact_extract, build_user_dim)
 from starmart.sinks import csv as csv_sink
-from starmart.sinks import snapshot
+from starmart.sinks import fs, snapshot
 from starmart.sources.tables import RawTables, bulk_lines
 
 EXTRACT_NAMES = ("dim_pelicula", "dim_usuario", "dim_fecha", "fact_rating")
@@ -44,14 +46,16 @@ class Extracts:
 
 def build_extracts(tables: RawTables, max_rows: int | None = DEFAULT_MAX_ROWS,
                    staging: DataFrame | None = None,
-                   chunk_lines: int = DEFAULT_CHUNK_LINES) -> Extracts:
-    """The four extracts from one staging relation (computed when not given)."""
+                   chunk_lines: int = DEFAULT_CHUNK_LINES,
+                   date_format: str = DATE_PATTERN) -> Extracts:
+    """The four extracts from one staging relation (computed when not given), whose dates are
+    spelled as ``date_format`` says."""
     if staging is None:
         staging = extract_ratings(bulk_lines(tables), max_rows, chunk_lines)
     return Extracts(movies=movie_extract(tables.title_lines),
                     users=build_user_dim(staging),
-                    dates=build_date_dim(staging),
-                    facts=build_fact_extract(staging))
+                    dates=build_date_dim(staging, date_format),
+                    facts=build_fact_extract(staging, date_format))
 
 
 def star_from_extracts(ex: Extracts) -> Star:
@@ -126,7 +130,7 @@ def extract_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_etl(spark: SparkSession, tables: RawTables, out_dir: str,
             max_rows: int | None = DEFAULT_MAX_ROWS,
-            chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+            chunk_lines: int = DEFAULT_CHUNK_LINES, date_format: str = DATE_PATTERN) -> DataFrame:
     """The whole extract job: rating and title tables to four CSV extract folders.
 
     Staging is computed once and written to ``out_dir/_staging``; writing it checks
@@ -135,7 +139,7 @@ def run_etl(spark: SparkSession, tables: RawTables, out_dir: str,
     """
     staging = extract_ratings(bulk_lines(tables), max_rows, chunk_lines)
     staged = stage(spark, staging, f"{out_dir}/_staging")
-    ex = build_extracts(tables, max_rows, staging=staged)
+    ex = build_extracts(tables, max_rows, staging=staged, date_format=date_format)
     write_extracts(ex, out_dir)
     return extract_counts(spark, out_dir)
 
@@ -160,26 +164,28 @@ def judged_tables(ex: Extracts) -> dict[str, DataFrame]:
 def load_extracts(spark: SparkSession, ex: Extracts, target_root: str) -> LoadResult:
     """Apply the load rules and publish a new star version under ``target_root``.
 
-    Judged rows are staged once under the version's work folder, so loaded and rejected
-    rows come from one pass. Dimensions are published before the fact; the rejected
-    rows, each with its reason, are published as ``rejects_pelicula`` and
+    Judged rows are written once, the fact in one folder for each outcome, and the folder
+    of loaded rows becomes the published fact. Dimensions are published before the fact;
+    the rejected rows, each with its reason, are published as ``rejects_pelicula`` and
     ``rejects_fact``. Readers of the root see all new tables or none.
     """
     work = f"{target_root}/_work/{snapshot_token()}"
-    judged = {name: stage(spark, df, f"{work}/{name}") for name, df in judged_tables(ex).items()}
-    movies, facts = judged["dim_pelicula"], judged["fact_rating"]
+    judged = judged_tables(ex)
+    movies = stage(spark, judged["dim_pelicula"], f"{work}/dim_pelicula")
+    facts, loaded_path = _written_by_outcome(spark, judged["fact_rating"], f"{work}/fact_rating")
     tables = {
         "dim_pelicula": C.loaded_movies(movies),
         "dim_usuario": ex.users.select(F.col("customer_id").cast("int")),
         "dim_fecha": ex.dates,
-        "fact_rating": C.loaded_facts(facts),
+        **({} if loaded_path else {"fact_rating": C.loaded_facts(facts)}),
         "rejects_pelicula": movies.filter(F.col("outcome") != C.OUTCOME_LOADED)
         .select(F.col("line_no").cast("string").alias("line_no"), "movie_id", "title",
                 "year_of_release", F.col("outcome").alias("reason")),
         "rejects_fact": facts.filter(F.col("outcome") != C.OUTCOME_LOADED)
         .select("seq", *C.FACT_KEY, "rating_value", "kept_seq", F.col("outcome").alias("reason")),
     }
-    version = snapshot.publish(spark, target_root, tables)
+    carry = {"fact_rating": [loaded_path]} if loaded_path else {}
+    version = snapshot.publish(spark, target_root, tables, carry=carry)
     outcomes = (C.outcome_counts("dim_pelicula", movies)
                 .unionByName(_loaded_count(spark, target_root, version, "dim_usuario"))
                 .unionByName(_loaded_count(spark, target_root, version, "dim_fecha"))
@@ -187,6 +193,22 @@ def load_extracts(spark: SparkSession, ex: Extracts, target_root: str) -> LoadRe
     return LoadResult(target_root, version, outcomes)
 
 
+def _written_by_outcome(spark: SparkSession, facts: DataFrame, path: str
+                        ) -> tuple[DataFrame, str | None]:
+    """Judged facts written with a folder for each outcome, and the folder of loaded rows
+    (None when no row was loaded). Its stars have the fact table's type; the stars of all
+    rows, out-of-range ones included, read back under their own name."""
+    (facts.withColumn("_stated", F.col("rating_value"))
+     .withColumn("rating_value", F.col("rating_value").try_cast("tinyint"))
+     .write.mode("errorifexists").partitionBy("outcome").parquet(path))
+    loaded = f"outcome={C.OUTCOME_LOADED}"
+    schema = T.StructType([*(f for f in facts.schema if f.name not in ("rating_value", "outcome")),
+                           T.StructField("_stated", T.IntegerType()),
+                           T.StructField("outcome", T.StringType())])
+    written = spark.read.schema(schema).parquet(path).withColumnRenamed("_stated", "rating_value")
+    return written, f"{path}/{loaded}" if loaded in fs.list_dirs(spark, path) else None
+
+
 def _loaded_count(spark: SparkSession, root: str, version: int, name: str) -> DataFrame:
     _, tables = snapshot.open_version(spark, root, version)
     return (tables[name].agg(F.count(F.lit(1)).alias("rows"))
@@ -228,7 +250,6 @@ def star_home(spark: SparkSession, tables_dir: str, stars_root: str) -> str:
     published: ``stars_root/<digest of the code>-<digest of the input files>``, so
     changed inputs or code get a new home and a published star is never confused
     with one built from other inputs or by other code."""
-    from starmart.sinks import fs
     names = ("rating_files", "rating_lines", "title_lines")
     key = fs.fingerprint(spark, [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in names])
     return f"{stars_root}/{_code_digest()}-{key}"
@@ -301,8 +322,8 @@ def merge_deltas(spark: SparkSession, tables: RawTables, star_root: str,
     version, star = snapshot.open_version(spark, star_root)
     paths = snapshot.table_paths(spark, star_root, version)
     work = f"{target_root or star_root}/_work/{snapshot_token()}"
-    judged = stage(spark, D.judge_deltas(star["fact_rating"], D.delta_candidates(tables, chunk_lines)),
-                   f"{work}/judged_deltas")
+    candidates = stage(spark, D.delta_candidates(tables, chunk_lines), f"{work}/candidates")
+    judged = stage(spark, D.judge_deltas(star["fact_rating"], candidates), f"{work}/judged_deltas")
     accepted = judged.filter("accepted")
     users = (accepted.select(F.col("customer_id").cast("int")).distinct()
              .join(star["dim_usuario"], "customer_id", "left_anti"))
@@ -334,7 +355,6 @@ def _step(spark: SparkSession, work_dir: str, name: str, build) -> DataFrame:
     """Run one durable step: reuse its recorded output, or write a fresh attempt and
     record it. An attempt interrupted mid-write leaves an unrecorded folder that is
     never read, so no row is ever read twice."""
-    from starmart.sinks import fs
     marker = f"{work_dir}/steps/{name}/_DONE"
     done = fs.read_marker(spark, marker)
     if done:
@@ -391,3 +411,13 @@ def run_etl_files(spark: SparkSession, rating_paths: list[str], titles_path: str
     names play no part) and the Latin-1 title catalogue. Returns ``table, rows``."""
     from starmart.sources.text_files import read_text_sources
     return run_etl(spark, read_text_sources(spark, rating_paths, titles_path), out_dir, max_rows)
+
+
+def titled_facts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The fact extract under ``out_dir`` with the uncut title of each movie's first catalogue
+    record: ``seq, customer_id, movie_id, date_key, rating_value, title`` (null when the
+    catalogue lacks the movie)."""
+    ex = read_extracts(spark, out_dir)
+    titles = ex.movies.groupBy("movie_id").agg(F.min_by("title", "line_no").alias("title"))
+    return (ex.facts.join(titles, "movie_id", "left")
+            .select(*schemas.FACT_EXTRACT.fieldNames(), "title"))

@@ -1,8 +1,8 @@
 """Session helpers: a sensibly configured SparkSession and per-run working folders.
 
 Jobs that must cut lineage or stage results write them under the shared folder named
-by ``spark.checkpoint.dir``. On a cluster that setting points at shared storage; when
-it is unset (a laptop or a test) a private folder is created and registered once.
+by ``spark.checkpoint.dir``. On a cluster that setting points at shared storage and is
+required; in local mode, when it is unset, a private folder is created once.
 """
 
 from __future__ import annotations
@@ -42,13 +42,16 @@ def get_session(master: str | None = None, app_name: str = "starmart",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for staged data, taken from ``spark.checkpoint.dir``.
 
-    When the session has no such setting, a private folder is created and set as the
-    session's checkpoint directory, so later calls and ``DataFrame.checkpoint`` agree.
+    When a local session has no such setting, a private folder is created and set as the
+    session's checkpoint directory, so later calls and ``DataFrame.checkpoint`` agree. On a
+    cluster every executor would write to its own disk, so there it raises ``ValueError``.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or _own_roots.get(_app(spark))
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not _is_local(spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="starmart-")
         spark.sparkContext.setCheckpointDir(root)
         _own_roots[_app(spark)] = root
@@ -59,6 +62,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 _own_roots: dict[str, str] = {}
 
 
+def _is_local(master: str) -> bool:
+    """Whether driver and executors are one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def _app(spark: SparkSession) -> str:
     return spark.sparkContext.applicationId
 

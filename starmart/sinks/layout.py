@@ -3,8 +3,9 @@
 Parquet keeps min/max statistics per row group and Spark prunes partition folders, so
 clustering replaces the warehouse's B-tree indexes:
 
-* fact: folders by rating month, rows sorted by movie, date and star inside each, so a
-  date range reads only its months and a movie or star filter skips row groups;
+* fact: folders by rating year, and in them files that each hold a range of months and
+  movies, sorted by movie, date and star, so a date range opens only its years and a date,
+  movie or star filter skips files and row groups;
 * movie dimension: sorted by release year;
 * date dimension: sorted by year, month, quarter and day.
 """
@@ -14,14 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-FACT_PARTITION = "rating_month"
+FACT_PARTITION = "rating_year"
 
 
-def write_fact(fact: DataFrame, path: str, files_per_month: int = 4) -> None:
-    """Write the fact clustered by rating month, then movie, date and star."""
-    month = (F.col("date_key") / 100).cast("int")
-    (fact.withColumn(FACT_PARTITION, month)
-     .repartitionByRange(files_per_month, FACT_PARTITION, "movie_id", "date_key")
+def write_fact(fact: DataFrame, path: str) -> None:
+    """Write the fact clustered by rating year and month, then movie, date and star.
+
+    The number of files is left to adaptive execution, which sizes them by the data.
+    """
+    year, month = (F.floor(F.col("date_key") / n).cast("int") for n in (10000, 100))
+    (fact.withColumn(FACT_PARTITION, year)
+     .repartitionByRange(month, "movie_id", "date_key")
      .sortWithinPartitions(FACT_PARTITION, "movie_id", "date_key", "rating_value")
      .write.mode("errorifexists").partitionBy(FACT_PARTITION).parquet(path))
 
@@ -41,10 +45,10 @@ LAYOUT = {
 def read_fact_range(spark: SparkSession, path: str, lo_key: int, hi_key: int) -> DataFrame:
     """Fact rows with ``lo_key <= date_key <= hi_key`` from a laid-out fact table.
 
-    The month bounds prune partition folders; the date bounds reach the Parquet reader
+    The year bounds prune partition folders; the date bounds reach the Parquet reader
     as pushed filters and skip row groups.
     """
     fact = spark.read.parquet(path)
-    return (fact.filter(F.col(FACT_PARTITION).between(lo_key // 100, hi_key // 100))
+    return (fact.filter(F.col(FACT_PARTITION).between(lo_key // 10000, hi_key // 10000))
             .filter(F.col("date_key").between(lo_key, hi_key))
             .select("customer_id", "movie_id", "date_key", "rating_value"))

@@ -12,6 +12,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.schemas import STAR_SCHEMAS
 from starmart.sinks import fs
 
 MARKER = "_PUBLISHED"
@@ -94,5 +95,11 @@ def open_version(spark: SparkSession, root: str, version: int | None = None
     v = versions[-1] if version is None else version
     if v not in versions:
         raise FileNotFoundError(f"snapshot {v} under {root} is not complete")
-    return v, {name: spark.read.parquet(*paths)
+    return v, {name: _read(spark, name, paths)
                for name, paths in table_paths(spark, root, v).items()}
+
+
+def _read(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """A table's folders; star tables show their own columns, whatever else the files hold."""
+    df = spark.read.parquet(*paths)
+    return df.select(*STAR_SCHEMAS[name].fieldNames()) if name in STAR_SCHEMAS else df

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ("rating_files", "rating_lines", "title_lines")
+RAW_TABLES = ("rating_files", "rating_lines", "title_lines", "file_receipts", "redelivered_lines")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

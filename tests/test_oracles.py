@@ -24,11 +24,9 @@ def test_query_matches_expected_sql_at_larger_scale(spark, sf01, name):
 
 
 @pytest.mark.parametrize("name", ["top_movies", "table_counts", "file_ingest_audit",
-                                  "malformed_line_quarantine", "duplicate_titles",
-                                  "customer_activity"])
+                                  "malformed_line_quarantine", "customer_activity",
+                                  "verify_deliveries", "extract_with_rejects"])
 def test_query_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
-    if name == "duplicate_titles":
-        pytest.skip("folded-title grouping has no DuckDB equivalent")
     assert_same(getattr(jobs, name)(spark, odd_dir), odd_dir, sql.star_query(name))
 
 

@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
+from starmart import jobs, schemas
 from starmart.plans import extract as X
 from starmart.plans import warehouse as W
 from starmart.plans import reports as R
 from starmart.sources.tables import bulk_lines
-from starmart.sources.text_files import read_text_sources
+from starmart.sinks import csv as csv_sink
+from starmart.sources.text_files import read_rating_files, read_text_sources
 
 from fixture_tables import GOLDEN_FIRST, GOLDEN_SECOND, GOLDEN_TITLES
 
@@ -22,6 +26,59 @@ def _write(folder, name, lines, crlf=False):
     return path
 
 
+@pytest.fixture
+def small_splits(spark):
+    """Read every file in splits of 40 bytes."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+@pytest.mark.parametrize("name", ["a b.txt", "año é.txt", "a%20b+c#d.txt", "x[1]{2}*.txt", "a'b.txt"])
+def test_file_and_folder_names_play_no_part(spark, small_splits, name):
+    folder = os.path.join(tempfile.mkdtemp(prefix="names-"), name)
+    os.mkdir(folder)
+    paths = [_write(folder, name, GOLDEN_FIRST), _write(folder, "empty é.txt", [])]
+    _, lines = read_rating_files(spark, paths)
+    got = [r.line for r in lines.orderBy("file_idx", "line_no").collect()]
+    assert got == GOLDEN_FIRST
+
+
+def test_only_lf_ends_a_line(spark):
+    folder = tempfile.mkdtemp(prefix="cr-")
+    _, lines = read_rating_files(spark, [_write(folder, "cr.txt", ["1:", "a\rb", "\r"])])
+    assert [r.line for r in lines.orderBy("line_no").collect()] == ["1:", "a\rb", "\r"]
+
+
+def test_missing_and_unread_files_fail(spark):
+    folder = tempfile.mkdtemp(prefix="missing-")
+    there = _write(folder, "there.txt", ["1:"])
+    with pytest.raises(FileNotFoundError):
+        read_rating_files(spark, [there, f"{folder}/absent.txt"])
+    with pytest.raises(Exception, match="no line was read|PATH_NOT_FOUND|does not exist"):
+        read_rating_files(spark, [there, _write(folder, "_hidden.txt", ["1:"])])
+
+
+def test_movie_csv_export_is_the_same_in_small_splits(spark, sf001, small_splits):
+    rows = sorted(map(tuple, jobs.export_movie_csv(spark, sf001).collect()))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == sorted(map(tuple, jobs.export_movie_csv(spark, sf001).collect()))
+    assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_odd_titles_survive_the_csv(spark):
+    # Made-up catalogue records.
+    rows = [(1, 1, 'say "hi", then\\go', 1999), (2, 2, "carriage\rreturn", 2000), (3, 3, "", 1800),
+            (4, None, "no id", 2001), (5, 5, "no year", None), (6, 6, "é\xa0", 2002)]
+    movies = spark.createDataFrame(rows, "line_no long, movie_id int, title string, year_of_release smallint")
+    path = tempfile.mkdtemp(prefix="movies-") + "/csv"
+    csv_sink.write_movie_csv(movies, path)
+    back = csv_sink.read_quoted_csv(spark, path, schemas.DIM_PELICULA_CSV).orderBy("_order").collect()
+    assert [(r.movie_id, r.title or "", r.year_of_release) for r in back] == [r[1:] for r in rows]
+
+
 def test_text_files_match_golden(spark):
     folder = tempfile.mkdtemp(prefix="text-")
     first = _write(folder, "z_first.txt", GOLDEN_FIRST)
