@@ -4,18 +4,22 @@ A fingerprint bit is set when more than half of the document's shingle hashes ha
 Sorted by Gray rank, fingerprints that share leading bits lie next to each other, so a masked
 bit pattern (the leading bits) names one run of the order: an upper node of the index.
 
-Fingerprints within ``2 * d`` bits of each other have a code between them that is within
-``d`` bits of both. Each distinct fingerprint therefore descends the index towards all codes
-within ``d`` bits, adding up its differences from the node patterns on the way. Above ``d``
-differences a node is pruned with everything under it; so is a node that a single fingerprint
-reaches, because no pair can meet there. Fingerprints that meet at a leaf code are linked.
+Fingerprints at most ``2 * d`` bits apart agree in two of any ``2 * d + 2`` segments. The index
+therefore keeps one Gray order for each pair of segments, with these leading, and such
+fingerprints share an upper node in at least one order. A node with a single fingerprint is
+pruned at once. Below a shared node, each fingerprint descends towards all codes within ``d``
+bits of it, adding up its differences on the way; beyond ``d`` a path is pruned with everything
+under it. Two fingerprints within ``2 * d`` bits meet at a leaf code between them, and are linked.
 
 No step compares pairs within a group: a group of near copies costs as much per fingerprint
-as any other, and at most ``1 + 64`` fingerprints can meet at a code for ``d = 1``.
+as any other, and only as many fingerprints can meet at a code as there are codes near it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -28,8 +32,6 @@ from starmart.llm.tables import staged, text_bytes
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
-# Leading bits that name an upper node of the index.
-UPPER_BITS = 40
 TEXTS_PER_STEP = 128
 # Shingles whose bits are added up at once.
 SHINGLES_PER_SUM = 1 << 15
@@ -70,45 +72,68 @@ def fingerprint(text: str | Column, shingle_words: int = SHINGLE_WORDS) -> Colum
 
 def gray_rank(code: Column) -> Column:
     """Position of a 64-bit code in Gray order (long, the unsigned bits)."""
-    for shift in (1, 2, 4, 8, 16, 32):
-        code = code.bitwiseXOR(F.shiftrightunsigned(code, shift))
-    return code
-
-
-def _near(code: Column, differences: Column, low: int, high: int, allowed: int) -> Column:
-    """The codes that differ from ``code`` in bits ``low`` to ``high - 1``, within what is left
-    of ``allowed``: an array of (code, differences)."""
-    def grown(found: Column) -> Column:
-        flips = F.flatten(F.transform(found, lambda x: F.transform(
-            F.filter(masks, lambda m: (x["d"] < allowed) & (m > x["last"])),
-            lambda m: F.struct(x["c"].bitwiseXOR(F.call_function("shiftleft", one, m)).alias("c"),
-                               (x["d"] + 1).alias("d"), m.alias("last")))))
-        return F.array_union(found, flips)
-
-    one = F.lit(1).cast("long")
-    masks = F.sequence(F.lit(low), F.lit(high - 1))
-    found = F.array(F.struct(code.alias("c"), differences.alias("d"), F.lit(-1).alias("last")))
+    shifts = F.array(*map(F.lit, (1, 2, 4, 8, 16, 32)))
+    return F.aggregate(shifts, code, lambda rank, shift: rank.bitwiseXOR(
+        F.call_function("shiftrightunsigned", rank, shift)))
+
+
+def _orders(max_bits: int) -> list[tuple[list[tuple[int, int]], int]]:
+    """The bit orders of the index: for each pair of ``max_bits + 2`` segments, all segments
+    (lowest bit, width) with the pair first, and how many bits the pair has."""
+    cuts = [64 * i // (max_bits + 2) for i in range(max_bits + 3)]
+    segments = [(low, high - low) for low, high in zip(cuts, cuts[1:])]
+    return [([*pair, *(s for s in segments if s not in pair)], sum(width for _, width in pair))
+            for pair in combinations(segments, 2)]
+
+
+def _reordered(code: Column, segments: list[tuple[int, int]]) -> Column:
+    """The code with its segments in another order, the first at the top."""
+    out, top = F.lit(0).cast("long"), 64
+    for low, width in segments:
+        top -= width
+        part = F.shiftrightunsigned(F.shiftleft(code, 64 - low - width), 64 - width)
+        out = out.bitwiseOR(F.shiftleft(part, top))
+    return out
+
+
+def _near(code: Column, bits: int, allowed: int) -> Column:
+    """All codes that differ from ``code`` in at most ``allowed`` of the lowest ``bits`` bits."""
+    one, places = F.lit(1).cast("long"), F.sequence(F.lit(0), F.lit(bits - 1))
+
+    def descend(found: Column) -> Column:
+        """One more difference, below the last one, on every path."""
+        return F.flatten(F.transform(found, lambda x: F.transform(
+            F.filter(places, lambda place: place < x["last"]),
+            lambda place: F.struct(
+                x["code"].bitwiseXOR(F.call_function("shiftleft", one, place)).alias("code"),
+                place.alias("last")))))
+
+    level = F.array(F.struct(code.alias("code"), F.lit(bits).alias("last")))
+    levels = [level]
     for _ in range(allowed):
-        found = grown(found)
-    return found
+        levels.append(descend(levels[-1]))
+    return F.concat(*levels)["code"]
 
 
-def link(prints: DataFrame, max_bits: int = MAX_BITS, upper_bits: int = UPPER_BITS) -> DataFrame:
+def link(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Edges ``a, b`` that connect exactly the fingerprints connected by pairs within
-    ``max_bits`` (even). ``prints``: distinct fingerprints in a stored column ``code``."""
-    if max_bits % 2:
-        raise ValueError("max_bits must be even")
-    allowed, lower_bits = max_bits // 2, 64 - upper_bits
-    visits = (prints.select("code", F.explode(_near(F.col("code"), F.lit(0), lower_bits, 64,
-                                                    allowed)).alias("at"))
-              .select("code", F.col("at.c").alias("towards"), F.col("at.d").alias("differences"),
-                      F.shiftrightunsigned(gray_rank(F.col("at.c")), lower_bits).alias("node")))
-    crowded = (visits.groupBy("node").agg(F.min("code").alias("first"), F.max("code").alias("last"))
-               .filter(F.col("first") != F.col("last")).select("node"))
-    leaves = (visits.join(crowded, "node", "left_semi")
-              .select("code", F.explode(_near(F.col("towards"), F.col("differences"), 0, lower_bits,
-                                              allowed)).alias("at")))
-    met = (leaves.groupBy(gray_rank(F.col("at.c")).alias("leaf"))
+    ``max_bits`` (even, at most 6). ``prints``: distinct fingerprints in a stored column ``code``."""
+    if max_bits % 2 or not 0 <= max_bits <= 6:
+        raise ValueError("max_bits must be 0, 2, 4 or 6")
+    orders, visits, paths = _orders(max_bits), [], []
+    for number, (segments, lead) in enumerate(orders):
+        rank = F.shiftrightunsigned(gray_rank(_reordered(F.col("code"), segments)), 64 - lead)
+        visits.append(F.struct(F.lit(number).alias("order"), rank.alias("node")))
+    nodes = prints.select("code", F.explode(F.array(*visits)).alias("at")).select("code", "at.*")
+    shared = (nodes.groupBy("order", "node").agg(F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") > 1).select("order", "node"))
+    below = staged(nodes.join(shared, ["order", "node"], "left_semi"), "index-nodes")
+    for number, (segments, lead) in enumerate(orders):
+        reordered = _reordered(F.col("code"), segments)
+        paths.append(below.filter(F.col("order") == number).select(
+            "order", "code", F.explode(_near(reordered, 64 - lead, max_bits // 2)).alias("towards")))
+    met = (reduce(DataFrame.unionByName, paths)
+           .groupBy("order", gray_rank(F.col("towards")).alias("leaf"))
            .agg(F.collect_set("code").alias("codes")).filter(F.size("codes") > 1))
     return (met.select(F.array_min("codes").alias("a"), F.explode("codes").alias("b"))
             .filter(F.col("a") != F.col("b")).distinct())

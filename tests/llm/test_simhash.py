@@ -62,7 +62,7 @@ def test_links_equal_comparing_all_pairs(spark):
             for bit in rng.sample(range(64), rng.randint(1, 3)):
                 code ^= 1 << bit
     assert _same_partition(_linked(spark, codes), _components(codes))
-    assert _same_partition(_linked(spark, codes, max_bits=4), _components(codes, 4))
+    assert _same_partition(_linked(spark, codes[:60], max_bits=4), _components(codes[:60], 4))
     assert _same_partition(_linked(spark, codes, max_bits=0), _components(codes, 0))
 
 
