@@ -16,11 +16,6 @@ def _write_benchmark(spark, folder, items):
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
 
 
-def _words(start, n=60):
-    return " ".join(("the of and to in is that".split() + [f"w{i * 7919 % 10007}"])[i % 8]
-                    if i % 8 < 7 else f"w{i * 7919 % 10007}" for i in range(start, start + n))
-
-
 def test_every_stage_acts_and_keeps_columns(spark, tokenizer_dir, write_documents):
     passage = " ".join(f"question{i}" for i in range(40))
     boiler = "This sentence is printed at the bottom of every page of the site"
@@ -40,7 +35,7 @@ def test_every_stage_acts_and_keeps_columns(spark, tokenizer_dir, write_document
     assert seen == [{*range(6), 20, 22}, {*range(6), 20, 22}, {*range(6), 22}, {*range(6)}, {*range(6)}]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None), (1, None), (None, "")]])
+@pytest.mark.parametrize("rows", [[], [(1, None), (1, None), (None, "")]], ids=["empty", "null"])
 def test_run_on_empty_and_null_rows(spark, tokenizer_dir, write_documents, rows):
     folder = write_documents(rows)
     _write_benchmark(spark, folder, [])
