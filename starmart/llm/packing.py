@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +30,8 @@ from starmart.llm.token_counts import load_tokenizer
 CAPACITY = 4096
 END_ID = 1
 TEXTS_PER_STEP = 128
-# Words whose ids a Python process remembers: about 100 MB.
-WORDS_KEPT = 400_000
+# Words whose ids a Python process remembers: about 150 MB.
+WORDS_KEPT = 600_000
 # Unknown words handed to the tokenizer together.
 WORDS_PER_CALL = 2000
 
@@ -52,17 +51,20 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian uint32 ids of each text, given as UTF-8."""
         words = [None if any(s in t for s in self.special) else t.split() for t in texts]
-        if len(self.known) > WORDS_KEPT:
-            self.known = {}
-        new = iter({w for ws in words if ws for w in ws if w not in self.known})
-        while batch := list(islice(new, WORDS_PER_CALL)):
-            self._learn(batch)
+        new = list({w for ws in words if ws for w in ws if w not in self.known})
+        for k in range(0, len(new), WORDS_PER_CALL):
+            self._learn(new[k:k + WORDS_PER_CALL])
         get = self.known.__getitem__
-        return [self._whole(t) if ws is None else b"".join(map(get, ws))
-                for t, ws in zip(texts, words)]
+        ids = [self._whole(t) if ws is None else b"".join(map(get, ws))
+               for t, ws in zip(texts, words)]
+        if len(self.known) > WORDS_KEPT:  # frequent words came early and stay
+            for w in new:
+                del self.known[w]
+        return ids
 
     def _whole(self, text: bytes) -> bytes:
-        encoded = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False)
+        (encoded,) = self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace")],
+                                                      add_special_tokens=False)
         return np.array(encoded.ids, "<u4").tobytes()
 
     def _learn(self, words: list[bytes]) -> None:
