@@ -21,7 +21,7 @@ def test_every_stage_acts_and_keeps_columns(spark, tokenizer_dir, write_document
     boiler = "This sentence is printed at the bottom of every page of the site"
     body = {i: " ".join(f"{w} the of" for w in (f"word{i}x{k}" for k in range(40))) for i in range(8)}
     rows = [(i, f"{body[i]}\n{boiler}") for i in range(6)]
-    rows += [(20, body[0] + "\n" + boiler), (21, "### $$$ " * 40), (22, f"{body[7]} {passage} the of and"), (23, None)]
+    rows += [(20, body[0]), (21, "### $$$ " * 40), (22, f"{body[7]} {passage} the of and"), (23, None)]
     folder = write_documents(rows)
     _write_benchmark(spark, folder, [(1, passage)])
     docs, seen = read_table(spark, folder, "documents"), []
