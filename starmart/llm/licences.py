@@ -15,12 +15,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.licence_texts import EQUIVALENT_SPELLINGS, LICENCE_TEXTS
+from starmart.llm.licence_texts import EQUIVALENT_SPELLINGS, known_texts
 from starmart.llm.tables import text_bytes
 
 TEXTS_PER_STEP = 256
 
-_COPYRIGHT_LINE = re.compile(rb"(?im)^[^\w\n]*(?:copyright\b|\(c\)|\xc2\xa9|all rights reserved\b).*$")
+# Lines of running text can start with the same words, depending on where they are broken.
+_COPYRIGHT_LINE = re.compile(
+    rb"(?im)^[^\w\n]*(?:copyright\b(?!\W{0,40}(?:also|and|are|disclaimer|doctrines|holders?|if|including"
+    rb"|interest|laws?|licen[cs]e|like|line|more|notices?|of this|on|or|owner|ownership|patent"
+    rb"|permission|resulting|rights|statement|the (?:software|library)|then|those|treaty)\b)"
+    rb"|\(c\)(?!\s*(?:you must|the licenses|under patent|representations)\b)"
+    rb"|\xc2\xa9|all rights reserved\b).*$")
+# "GPLv2+" and "GPL-2.0+" allow later versions.
+_OR_LATER = re.compile(rb"(?i)(gpl[ -]?v?[0-9.]+)\+")
 _SPELLINGS = {a.encode(): b.encode() for a, b in EQUIVALENT_SPELLINGS.items()}
 # Letters, digits and non-ASCII characters make words; A-Z in lower case.
 _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57
@@ -29,6 +37,8 @@ _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 o
 
 def canonical(text: bytes) -> bytes:
     """The canonical form; empty for a text of copyright lines or without words."""
+    if b"+" in text:
+        text = _OR_LATER.sub(rb"\1 or later", text)
     words = _COPYRIGHT_LINE.sub(b"", text).translate(_TO_WORDS).split()
     return b" ".join([_SPELLINGS.get(w, w) for w in words])
 
@@ -60,7 +70,7 @@ def find_licences(docs: DataFrame, known: list[tuple[str, str]] | None = None,
     with the same canonical text both show. Null and empty texts match nothing, and so does a
     text made of copyright lines only.
     """
-    listed = {(name, xxhash.xxh3_128_digest(form)) for name, body in known or LICENCE_TEXTS
+    listed = {(name, xxhash.xxh3_128_digest(form)) for name, body in known or known_texts()
               if (form := canonical(body.encode()))}
     digests = docs.sparkSession.createDataFrame(
         [(name, bytearray(d)) for name, d in sorted(listed)], "licence string, digest binary")

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from starmart.llm import jobs
 from starmart.llm.licence_texts import LICENCE_TEXTS
 
@@ -23,3 +26,35 @@ def test_texts_match_in_other_dress(spark, write_documents):
 def test_odd_rows_match_nothing(spark, write_documents, odd_rows):
     assert _found(spark, write_documents, odd_rows + [(50, "Copyright 2001 X\n(c) Y")]) == []
     assert _found(spark, write_documents, []) == []
+
+
+def _long_text(name):
+    return resources.files("starmart.llm").joinpath("licence_files", f"{name}.txt").read_text("utf-8")
+
+
+def test_long_texts_match_however_they_are_broken(spark, write_documents):
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0",
+             "CC0-1.0", "CC-BY-4.0", "Unlicense"]
+    rows = [(i, _long_text(name)) for i, name in enumerate(names)]
+    terms = _long_text("Apache-2.0").split("APPENDIX")[0]
+    rows += [(20, terms), (21, re.sub(r"(?<=\w)\n +(?=copyright)", " ", terms)),
+             (22, re.sub("51 Franklin.*USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA",
+                         _long_text("GPL-2.0-only"))), (23, terms.replace("perpetual", "brief"))]
+    found = [x for x in _found(spark, write_documents, rows) if x[1] == 0]
+    assert found == [*((i, 0, name) for i, name in enumerate(names)),
+                     (20, 0, "Apache-2.0"), (21, 0, "Apache-2.0"), (22, 0, "GPL-2.0-only")]
+
+
+def test_notice_lines_name_the_version(spark, write_documents):
+    lines = {
+        "Licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
+        "This program is released under the GPLv2+": "GPL-2.0-or-later",
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1-or-later",
+        "This library is distributed under the terms of the GNU LGPL v3": "LGPL-3.0-only",
+        "Licensed under the GNU Affero General Public License v3.0 or later": "AGPL-3.0-or-later",
+        "Licensed under the Mozilla Public License 2.0": "MPL-2.0",
+        "This work is released under CC0 1.0.": "CC0-1.0",
+        "Licensed under a licence of my own": None,
+    }
+    assert _found(spark, write_documents, [(1, "\n".join(lines))]) == [
+        (1, i, name) for i, name in enumerate(lines.values(), 1) if name]
