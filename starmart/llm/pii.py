@@ -13,7 +13,7 @@ goes on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import staged
@@ -64,23 +64,29 @@ def _passes(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _end(text: Column) -> Column:
+    """As much of the end of a text as is searched for a context."""
+    return F.substring(text, -CONTEXT_CHARS, CONTEXT_CHARS)
+
+
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """All matches in order: ``kind``, ``value``, how many characters lie between it and the
-    match before, and the end of these as ``before``."""
+    match before, and the end of these as ``between``."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.when(F.size(values) > 0, F.split(text, pattern, -1)).otherwise(F.array().cast("array<string>"))
     return F.transform(
         F.filter(F.arrays_zip(values.alias("value"), gaps.alias("gap")), lambda m: m["value"].isNotNull()),
         lambda m: F.struct(F.lit(kind).alias("kind"), m["value"].alias("value"),
                            F.length(m["gap"]).alias("gap"),
-                           F.substring(m["gap"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before")))
+                           _end(m["gap"]).alias("between")))
 
 
 def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Stored matches of all patterns: ``row, doc_id, kind, value, start, end, before``.
 
     ``row`` tells apart rows that share an id. A row without matches has one line of nulls.
-    Positions count code points, the end exclusive.
+    Positions count code points, the end exclusive. ``before`` is the end of the text before the
+    match, null where it lies deep in a long word and so has no context.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     every = F.concat(*(_matches(body, k, p) for k, p in PATTERNS.items()),
@@ -91,9 +97,33 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     length = F.length("value")
     return (found.select("row", "doc_id", F.posexplode_outer("found").alias("at", "m"))
             .select("row", "doc_id", "at", "m.*")
-            .withColumn("end", F.sum(F.col("gap") + length).over(in_text))
-            .select("row", "doc_id", "kind", "value", (F.col("end") - length).alias("start"), "end",
-                    "before"))
+            .withColumns({"end": F.sum(F.col("gap") + length).over(in_text),
+                          "before": _before_word(in_text)})
+            .withColumn("start", F.col("end") - length)
+            .select("row", "doc_id", "kind", "value", "start", "end", _before_match().alias("before")))
+
+
+def _before_word(in_text: WindowSpec) -> Column:
+    """The end of the text before an identifier. Identifiers are whole words, so the two words
+    before one reach back over two others at most."""
+    def earlier(name: str, by: int) -> Column:
+        return F.lag(_end(F.col(name)), by, "").over(in_text)
+
+    return F.when(F.col("kind") == IDENTIFIER, _end(F.concat(
+        earlier("value", 2), earlier("between", 1), earlier("value", 1), F.col("between"))))
+
+
+def _before_match() -> Column:
+    """The end of the text before any match. Every match starts in a word that is an identifier:
+    what is before that word, and the word up to the match."""
+    is_word = F.col("kind") == IDENTIFIER
+    so_far = (Window.partitionBy("row").orderBy("start", F.when(is_word, 0).otherwise(1))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    word = F.last(F.when(is_word, F.struct("start", "before", F.substring("value", 1, CONTEXT_CHARS)
+                                           .alias("head"))), ignorenulls=True).over(so_far)
+    inside = (F.col("start") - word["start"]).cast("int")
+    return F.when(inside <= CONTEXT_CHARS,
+                  _end(F.concat(word["before"], F.substring(word["head"], F.lit(1), inside))))
 
 
 def _trimmed(found: DataFrame) -> DataFrame:

@@ -66,5 +66,28 @@ def test_contexts_reveal_identifiers_of_other_forms(spark, write_documents):
     assert not any(learned.values()) and len(learned) == 41
 
 
+def test_contexts_may_hold_other_matches(spark, write_documents):
+    rng = random.Random(13)
+    rows = [(i, f"Item {i}: {words} +1 (212) 555-{rng.randint(1000, 9999)} any time")
+            for i, words in enumerate(["24/7 hotline", "phone 2:", "7 8b"] * 20)]
+    rows += [(100, "24/7 hotline 555-0199"), (101, "My phone 2: 555-0198"), (102, "At 7 8b 555-0197"),
+             (103, "hotline 555-0196")]
+    found = pii.find_personal_data(read_table(spark, write_documents(rows), "documents"))
+    learned = {r.doc_id: [(s.kind, s.start, s.end) for s in r.learned] for r in found.collect()}
+    assert {i: spans for i, spans in learned.items() if spans} == {
+        100: [("phone", 13, 21)], 101: [("phone", 12, 20)], 102: [("phone", 8, 16)]}
+
+
+def test_text_before_matches(spark, write_documents):
+    """What is found before each match is what the text has there."""
+    rng = random.Random(14)
+    texts = {i: "".join(rng.choices(PARTS + ["word ", "x" * 40], k=rng.randint(1, 25))) for i in range(300)}
+    found = pii.scan(read_table(spark, write_documents(list(texts.items())), "documents")).filter("kind is not null")
+    for r in found.collect():
+        before = texts[r.doc_id][max(0, r.start - pii.CONTEXT_CHARS):r.start]
+        words = re.findall(r"[^ \n]+", before)[-2:]
+        assert re.findall(r"[^ \n]+", r.before or "")[-2:] == words or (r.before is None and len(words) < 2)
+
+
 def test_empty_table(spark, write_documents):
     assert jobs.find_document_personal_data(spark, write_documents([])).count() == 0
