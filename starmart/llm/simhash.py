@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
-from starmart.llm.tables import staged, text_bytes
+from starmart.llm.tables import fresh_name, staged, text_bytes
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -167,7 +167,7 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     id stays, with all its columns.
 
     Rows that repeat both id and text count as copies of each other; rows that share only an
-    id stay together. Documents with a null id stay.
+    id stay together. Documents with a null id all stay.
     """
     found = staged(near_duplicates(docs, doc_id, text, shingle_words, max_bits), "near")
     stay = found.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
@@ -176,4 +176,8 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     kept = docs.join(gone.withColumnRenamed("doc_id", "_gone"),
                      F.col(doc_id).cast("long") == F.col("_gone"), "left_anti")
     repeated = stay.groupBy("doc_id").count().filter("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates([doc_id, text])
+    if repeated.isEmpty():
+        return kept
+    own = fresh_name(docs, "_own")
+    return (kept.withColumn(own, F.when(F.col(doc_id).isNull(), F.monotonically_increasing_id()))
+            .dropDuplicates([doc_id, text, own]).drop(own))

@@ -112,5 +112,14 @@ def test_one_of_each_component_stays(spark, write_documents):
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, groups))
 
 
+def test_documents_without_an_id_all_stay(spark, write_documents):
+    without = [(None, "no id"), (None, "no id")]
+    for others in ([(5, "own words only")], [(5, "own words only"), (5, "own words only")]):
+        docs = read_table(spark, write_documents(without + others), "documents")
+        kept = simhash.one_of_each(docs)
+        assert kept.columns == docs.columns
+        assert sorted(str(r.doc_id) for r in kept.collect()) == ["5", "None", "None"]
+
+
 def test_empty_table(spark, write_documents):
     assert jobs.group_near_duplicates(spark, write_documents([])).count() == 0
