@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (
-    decontaminate, hash_tree, licences, line_dedup, packing, pii, quality, simhash, url_filter,
+    decontaminate, hash_tree, licences, line_dedup, packing, passage_quality, pii, quality, simhash,
+    token_alignment, url_filter,
 )
 from starmart.llm.numbering import number_within
 from starmart.llm.tables import read_table, staged
@@ -45,7 +46,7 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard under a weighted hash tree of 24 shards, its place in the
     shard's file, and its shard once a 25th is added.
 
-    ``doc_id, size, text_crc32, law, region, rack, shard, slot, grown_shard``; the id and
+    ``doc_id, size, text_crc32, law, shard, slot, grown_shard, region, rack``; the id and
     the number of shards alone decide (law ``key``).
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -57,8 +58,8 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     grown = hash_tree.place(placed, ["doc_id"], hash_tree.with_extra_shards(tree, [1.0]),
                             prefix="grown_")
     slots = number_within(staged(grown, "shards"), "shard", ["doc_id", "text_crc32"], "slot")
-    return slots.select("doc_id", "size", "text_crc32", "law", "region", "rack", "shard",
-                        "slot", "grown_shard")
+    return slots.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard",
+                        "region", "rack")
 
 
 def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,3 +139,27 @@ def find_document_personal_data(spark: SparkSession, tables_dir: str) -> DataFra
     return found.select("doc_id", *map(count, pii.KINDS), F.sha2(joined(F.col("seeds")), 256).alias("base_sha256"),
                         joined(F.array_sort(F.concat("seeds", "learned"))).alias("spans"),
                         F.size("learned").cast("long").alias("n_learned"))
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level BPE and a piece model cut every document alike: ``doc_id, n_a, n_b, n_groups,
+    n_links, n_best, count_sum, groups_sha256``."""
+    groups = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    found = staged(token_alignment.align(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                         _tokenizer("piece_bpe_32k.model"))
+                   .withColumn("groups_sha256", groups).drop("groups"), "aligned")
+    counts = staged(token_alignment.link_counts(found), "link-counts")
+    n_links = F.size("links").cast("long")
+    return (found.withColumn("score", token_alignment.link_scores(F.col("links"), counts))
+            .select("doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"),
+                    "score.n_best", "score.count_sum", "groups_sha256"))
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality by a model of its passages: ``doc_id, held_out, score, predicted``.
+    The model learns from labelled documents, but never from the held-out third."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = passage_quality.fit(docs, labels.filter(~held_out).select("doc_id", F.col("quality").alias("label")))
+    return (docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
