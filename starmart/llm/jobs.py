@@ -72,7 +72,9 @@ def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (rows.withColumn("base_failed", quality.base_failed())
             .withColumn("posterior", model.posterior(F.col("votes")))
             .withColumn("kept", ~F.col("base_failed")
-                        & (F.col("posterior") >= quality.MIN_POSTERIOR)))
+                        & (F.col("posterior") >= quality.MIN_POSTERIOR))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    "base_failed", "kept", "votes", "posterior"))
 
 
 def pack_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
