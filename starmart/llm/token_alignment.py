@@ -20,11 +20,12 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,61 +140,54 @@ def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, bounds: np.ndarray
 
 @dataclass
 class Aligned:
-    """Alignment of some texts: per text its tokens, groups as text, and links (pairs of ids)."""
+    """Alignment of one text: its number of A and B tokens, its groups as text, and its links."""
 
-    n_a: np.ndarray
-    n_b: np.ndarray
-    groups: list[bytes]
-    link_a: np.ndarray
-    link_b: np.ndarray
-    n_links: np.ndarray
+    n_a: int = 0
+    n_b: int = 0
+    groups: bytes = b""
+    links: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
 
-def align_texts(texts: list[bytes], path_a: str, path_b: str) -> Aligned:
-    """Align UTF-8 texts of bounded total size."""
+def _align_parts(parts: list[str], path_a: str, path_b: str) -> list[Aligned | None]:
+    """Alignment of each part; None where the tokens do not spell the part out."""
     a, b, length_a, length_b, size, names = _tokenizers(path_a, path_b)
-    parts, owner = [], []
-    for i, text in enumerate(texts):
-        own = _parts(text.decode("utf-8", "replace")) if text else []
-        parts += own
-        owner += [i] * len(own)
-    ids_a, ids_b = [[] for _ in texts], [[] for _ in texts]
-    for i, x, y in zip(owner, a.encode(parts), b.encode(parts)):
-        ids_a[i] += x
-        ids_b[i] += y
-    for i, text in enumerate(texts):
-        if text and (any(b"".join(map(t.bytes.__getitem__, ids[i])) != b" " + text
-                         for t, ids in ((b, ids_b), (a, ids_a)))):
-            ids_a[i], ids_b[i] = [], []
-    n_a, n_b = (np.array([len(x) for x in ids], np.int64) for ids in (ids_a, ids_b))
-    flat_a, flat_b = (np.array([i for x in ids for i in x], np.int64) for ids in (ids_a, ids_b))
+    ids_a = [np.array(x, np.int32) for x in a.encode(parts)]
+    ids_b, spelled = [], []
+    for part, ids in zip(parts, b.encode(parts)):
+        spelled.append(b"".join(map(b.bytes.__getitem__, ids)) == b" " + part.encode())
+        ids_b.append(np.array(ids, np.int32))
+    if not all(spelled):
+        ids_a, ids_b = ([x if ok else x[:0] for x, ok in zip(ids, spelled)] for ids in (ids_a, ids_b))
+    n_a, n_b = (np.array([len(x) for x in ids]) for ids in (ids_a, ids_b))
+    flat_a, flat_b = np.concatenate(ids_a), np.concatenate(ids_b)
     ends_a, ends_b = length_a[flat_a].cumsum(), length_b[flat_b].cumsum()
 
-    ends = np.concatenate(([0], ends_a))[np.concatenate(([0], n_a.cumsum()))]
+    stops_a = np.concatenate(([0], n_a.cumsum()))
+    ends = np.concatenate(([0], ends_a))[stops_a]
     lanes = np.unique(np.concatenate([ends, np.arange(0, ends[-1], LANE_BYTES)]))
     cut_a, cut_b = common_ends(ends_a, ends_b, lanes)
 
     # Each token's place when every group lists its A tokens and then its B tokens.
-    total = len(flat_a) + len(flat_b)
     sizes_a, sizes_b = np.diff(cut_a, prepend=-1), np.diff(cut_b, prepend=-1)
     place_a = np.arange(len(flat_a)) + np.repeat(cut_b + 1 - sizes_b, sizes_a)
     place_b = np.arange(len(flat_b)) + np.repeat(cut_a + 1, sizes_b)
-    codes = np.empty(total, np.int64)
+    codes = np.empty(len(flat_a) + len(flat_b), np.int32)
     codes[place_a], codes[place_b] = flat_a, flat_b
     codes[place_a[cut_a]] += size
     codes[place_b[cut_b]] += 2 * size
-    stops = (n_a + n_b).cumsum()
-    get = names.__getitem__
-    groups = [b"".join(map(get, codes[stop - n:stop].tolist()))[:-1]
-              for stop, n in zip(stops.tolist(), (n_a + n_b).tolist())]
-    n_links = np.diff(np.searchsorted(cut_a, np.concatenate(([0], n_a.cumsum()))))
-    return Aligned(n_a, n_b, groups, flat_a[cut_a], flat_b[cut_b], n_links)
+    links = (flat_a[cut_a].astype(np.int64) << 32) + flat_b[cut_b]
+    stops, link_stops = np.concatenate(([0], (n_a + n_b).cumsum())), np.searchsorted(cut_a, stops_a)
+    get, found = names.__getitem__, []
+    for i, ok in enumerate(spelled):
+        groups = b"".join(map(get, codes[stops[i]:stops[i + 1]].tolist()))[:-1]
+        found.append(Aligned(int(n_a[i]), int(n_b[i]), groups, links[link_stops[i]:link_stops[i + 1]]) if ok else None)
+    return found
 
 
-def _steps(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of rows whose texts have at most ``BYTES_PER_STEP`` together, or one longer text."""
+def _steps(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """Runs of texts that have at most ``BYTES_PER_STEP`` together, or one longer text."""
     first, total = 0, 0
-    for i, size in enumerate(sizes.tolist()):
+    for i, size in enumerate(sizes):
         if i > first and total + size > BYTES_PER_STEP:
             yield first, i
             first, total = i, 0
@@ -202,6 +196,27 @@ def _steps(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
         yield first, len(sizes)
 
 
+def align_texts(texts: list[bytes], path_a: str, path_b: str) -> list[Aligned]:
+    """Align UTF-8 texts. A long one takes several steps, so that only its result grows with it."""
+    parts, owner = [], []
+    for i, text in enumerate(texts):
+        own = _parts(text.decode("utf-8", "replace")) if text else []
+        parts += own
+        owner += [i] * len(own)
+    found: list[list[Aligned | None]] = [[] for _ in texts]
+    for first, last in _steps([len(p) for p in parts]):
+        for i, part in zip(owner[first:last], _align_parts(parts[first:last], path_a, path_b)):
+            found[i].append(part)
+    return [_joined(own) if own and None not in own else Aligned() for own in found]
+
+
+def _joined(parts: list[Aligned]) -> Aligned:
+    if len(parts) == 1:
+        return parts[0]
+    return Aligned(sum(p.n_a for p in parts), sum(p.n_b for p in parts), b";".join([p.groups for p in parts]),
+                   np.concatenate([p.links for p in parts]))
+
+
 def align(docs: DataFrame, path_a: str, path_b: str, doc_id: str = "doc_id", text: str = "text"
           ) -> DataFrame:
     """One row for every document: ``doc_id, n_a, n_b, groups, links``.
@@ -217,16 +232,15 @@ def align(docs: DataFrame, path_a: str, path_b: str, doc_id: str = "doc_id", tex
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pa.compute.binary_length(batch["body"]).to_numpy()
-            for first, last in _steps(sizes):
+            for first, last in _steps(pc.binary_length(batch["body"]).to_pylist()):
                 part = batch.slice(first, last - first)
                 found = align_texts(part["body"].to_pylist(), path_a, path_b)
-                offsets = np.concatenate(([0], found.n_links.cumsum()))
+                offsets = np.cumsum([0, *(len(f.links) for f in found)])
                 links = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                                 pa.array((found.link_a << 32) + found.link_b))
-                yield pa.record_batch([part["doc_id"], pa.array(found.n_a), pa.array(found.n_b),
-                                       pa.array(found.groups, pa.binary()).cast(pa.string()), links],
-                                      schema=kind)
+                                                 pa.array(np.concatenate([f.links for f in found])))
+                yield pa.record_batch([part["doc_id"], pa.array([f.n_a for f in found]),
+                                       pa.array([f.n_b for f in found]),
+                                       pa.array([f.groups for f in found], pa.string()), links], schema=kind)
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_bytes(text).alias("body")).mapInArrow(
         aligned, "doc_id long, n_a long, n_b long, groups string, links array<long>")

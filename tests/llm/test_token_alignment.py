@@ -83,10 +83,11 @@ def test_parts_and_lanes_change_nothing(files, monkeypatch):
     want = plain_merge(text, files)
     assert len(_parts(text, 100)) > 10 and " ".join(_parts(text, 100)) == text
     monkeypatch.setattr("starmart.llm.token_alignment.LANE_BYTES", 7)
+    monkeypatch.setattr("starmart.llm.token_alignment.BYTES_PER_STEP", 500)
     monkeypatch.setattr("starmart.llm.token_alignment._parts", lambda t: _parts(t, 100))
     found = align_texts([text.encode(), b"", text.encode()], *files)
     expected = ";".join("|".join(",".join(map(str, x)) for x in g) for g in want).encode()
-    assert found.groups == [expected, b"", expected]
+    assert [f.groups for f in found] == [expected, b"", expected]
 
 
 def test_common_ends():
