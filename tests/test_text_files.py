@@ -13,7 +13,7 @@ from starmart.plans import warehouse as W
 from starmart.plans import reports as R
 from starmart.sources.tables import bulk_lines
 from starmart.sinks import csv as csv_sink
-from starmart.sources.text_files import read_rating_files, read_text_sources
+from starmart.sources.text_files import read_rating_files, read_text_sources, store_lines
 
 from fixture_tables import GOLDEN_FIRST, GOLDEN_SECOND, GOLDEN_TITLES
 
@@ -57,10 +57,50 @@ def test_missing_and_unread_files_fail(spark):
     there = _write(folder, "there.txt", ["1:"])
     with pytest.raises(FileNotFoundError):
         read_rating_files(spark, [there, f"{folder}/absent.txt"])
-    with pytest.raises(Exception, match="no line was read|PATH_NOT_FOUND|does not exist"):
+    with pytest.raises(Exception, match="the lines read from|PATH_NOT_FOUND|does not exist"):
         read_rating_files(spark, [there, _write(folder, "_hidden.txt", ["1:"])])
 
 
+@pytest.mark.parametrize("before, after", [("40", "1000000"), ("1000000", "40"), ("64", "200")])
+def test_splits_that_change_after_reading_play_no_part(spark, before, after):
+    folder, lines = tempfile.mkdtemp(prefix="splits-"), [f"{i},3,2005-01-{i % 28 + 1:02}" for i in range(2000)]
+    paths = [_write(folder, "b.txt", lines), _write(folder, "a.txt", lines[:700])]
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        _, read = read_rating_files(spark, paths)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", after)
+        got = [tuple(r) for r in read.orderBy("file_idx", "line_no").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == [(f, i, line) for f, part in ((0, lines), (1, lines[:700])) for i, line in enumerate(part, 1)]
+
+
+def test_a_range_of_lines_reads_only_its_splits(spark, small_splits):
+    folder, lines = tempfile.mkdtemp(prefix="range-"), [f"line {i}" for i in range(1, 301)]
+    stored = store_lines(spark, [_write(folder, "other.txt", ["x"]), _write(folder, "long.txt", lines)])
+    for first, last in ((1, 1), (120, 131), (299, 400), (0, 2), (500, 600)):
+        got = stored.between(1, first, last).orderBy("line_no").collect()
+        assert [r.raw.decode() for r in got] == lines[max(first, 1) - 1:last]
+    plan = stored.between(1, 120, 131)._jdf.queryExecution().toString()
+    assert "PushedFilters: [IsNotNull(file_idx), IsNotNull(block), EqualTo(file_idx,1), GreaterThanOrEqual(block," in plan
+    index = stored.splits.filter("file_idx = 1").orderBy("block").collect()
+    assert len(index) > 50 and index[-1].bytes_before + index[-1].n_bytes == os.path.getsize(f"{folder}/long.txt")
+
+
+def test_marks_line_ends_and_double_listing(spark):
+    folder = tempfile.mkdtemp(prefix="ends-")
+    for name, body in (("bom.txt", b"\xef\xbb\xbf1:\nx"), ("open.txt", b"a\n\nb"), ("blank.txt", b"\n")):
+        with open(f"{folder}/{name}", "wb") as file:
+            file.write(body)
+    paths = [f"{folder}/{n}.txt" for n in ("bom", "open", "blank", "open")]
+    got = [(r.file_idx, r.line_no, r.raw.decode()) for r in store_lines(spark, paths).numbered()
+           .orderBy("file_idx", "line_no").collect()]
+    assert got == [(0, 1, "1:"), (0, 2, "x"), (1, 1, "a"), (1, 2, ""), (1, 3, "b"), (2, 1, ""),
+                   (3, 1, "a"), (3, 2, ""), (3, 3, "b")]
+
+
 def test_movie_csv_export_is_the_same_in_small_splits(spark, sf001, small_splits):
     rows = sorted(map(tuple, jobs.export_movie_csv(spark, sf001).collect()))
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
