@@ -46,6 +46,31 @@ def test_layout_prunes_and_pushes_filters(spark, star):
     assert sorted(map(tuple, jan.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_each_filter_skips_most_files(spark, star, tmp_path):
+    """Counts the files whose statistics rule out a filter on one column alone."""
+    import pyarrow.parquet as pq
+    fact, path = star.fact_rating, str(tmp_path / "fact")
+    layout.write_fact(fact, path, rows_per_file=fact.count() // 64)
+    files = [pq.read_metadata(p) for p in sorted((tmp_path / "fact").rglob("*.parquet"))]
+
+    def skipped(column: str, value: int) -> float:
+        skips = 0
+        for meta in files:
+            at = [c.name for c in meta.schema].index(column)
+            stats = [meta.row_group(g).column(at).statistics for g in range(meta.num_row_groups)]
+            skips += all(value < s.min or value > s.max for s in stats)
+        return skips / len(files)
+
+    def typical(column: str) -> float:
+        values = [r[0] for r in fact.select(column).distinct().collect()]
+        return sum(skipped(column, v) for v in values) / len(values)
+
+    assert len(files) > 100
+    assert min(typical("rating_value"), typical("movie_id"), typical("date_key")) > 0.5
+    back = spark.read.parquet(path).select(*fact.columns)
+    assert back.exceptAll(fact).isEmpty() and back.count() == fact.count()
+
+
 def test_restart_equals_uninterrupted(spark, sf001):
     tables = read_raw_tables(spark, sf001)
     once = W.resumable_full_history_load(spark, tables, tempfile.mkdtemp(prefix="once-"))

@@ -102,6 +102,8 @@ def test_marks_line_ends_and_double_listing(spark):
 
 
 def test_movie_csv_export_is_the_same_in_small_splits(spark, sf001, small_splits):
+    # The job also reads Parquet tables, which splits of 40 bytes would cut into thousands of tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
     rows = sorted(map(tuple, jobs.export_movie_csv(spark, sf001).collect()))
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows == sorted(map(tuple, jobs.export_movie_csv(spark, sf001).collect()))
