@@ -409,6 +409,29 @@ def als_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     return recommend.recommend_unseen(star, recommend.train(star), k)
 
 
+def movie_similarity(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most similar movies of every catalogued movie by the factor model. The movies'
+    vectors are written as a table, and the similarities follow from it."""
+    from starmart.plans import recommend
+    star = _star(spark, tables_dir)
+    vectors = recommend.movie_directions(star, recommend.train(star))
+    return recommend.similar_movies(W.stage(spark, vectors, f"{new_run_dir(spark, 'similarity')}/vectors"), k)
+
+
+def movie_reception_periods(spark: SparkSession, tables_dir: str, min_gain: float = 10) -> DataFrame:
+    """Periods within which each movie's mean rating stays the same."""
+    from starmart.plans.reception import movie_reception_periods as periods
+    return periods(_star(spark, tables_dir).fact_rating, min_gain)
+
+
+def active_customers_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one summary of each month's customers and answer every period from these alone."""
+    from starmart.plans import summaries
+    star = _star(spark, tables_dir)
+    monthly = summaries.monthly_summaries(star.fact_rating, star.dim_fecha)
+    return summaries.active_customers(W.stage(spark, monthly, f"{new_run_dir(spark, 'monthly')}/customers"))
+
+
 # ------------------------------------------------------------------------------ deltas
 
 
@@ -467,15 +490,48 @@ def restate_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame
     The deltas are merged anew into the full-history star and published as one version, so
     ratings that only replaced content held are gone.
     """
-    tables, (_, redelivered) = read_raw_tables(spark, tables_dir), _deliveries(spark, tables_dir)
     _star(spark, tables_dir)
     home, run = W.star_home(spark, tables_dir, _stars_root(spark)), new_run_dir(spark, "restate")
-    verified = W.stage(spark, verify_deliveries(spark, tables_dir), f"{run}/verified")
-    restated = V.restated_tables(tables, verified, redelivered)
-    W.merge_deltas(spark, restated, f"{home}/star", target_root=f"{run}/star")
+    W.merge_deltas(spark, _restated(spark, tables_dir, run), f"{home}/star", target_root=f"{run}/star")
     return W.open_star(spark, f"{run}/star").fact_rating
 
 
+def _restated(spark: SparkSession, tables_dir: str, run: str):
+    """The raw tables in which each delta file has the lines of its latest intact delivery."""
+    verified = W.stage(spark, verify_deliveries(spark, tables_dir), f"{run}/verified")
+    return V.restated_tables(read_raw_tables(spark, tables_dir), verified, _deliveries(spark, tables_dir)[1])
+
+
+def restatement_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What corrected deliveries change in the star: one row for each fact key that differs."""
+    return V.fact_changes(incremental_file_merge(spark, tables_dir), restate_redelivered_files(spark, tables_dir))
+
+
+def delivery_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delta file, the days between its first delivery and its first intact one."""
+    receipts, _ = _deliveries(spark, tables_dir)
+    verified = W.stage(spark, verify_deliveries(spark, tables_dir), f"{new_run_dir(spark, 'delays')}/verified")
+    return V.delivery_delays(read_raw_tables(spark, tables_dir).rating_files, receipts, verified)
+
+
+def clean_up_star_versions(spark: SparkSession, tables_dir: str, keep: int = 2) -> DataFrame:
+    """Publish the loaded star, the star with all deltas and the star with corrected deltas as three
+    versions, clean up, and return the fact rows of every version that is left. What was removed is
+    written as a table beside them."""
+    from starmart.sinks import snapshot
+    tables, run = read_raw_tables(spark, tables_dir), new_run_dir(spark, "versions")
+    root = f"{run}/star"
+    first = snapshot.publish(spark, root, _star(spark, tables_dir).tables())
+    W.merge_deltas(spark, tables, root)
+    restated = W.judge_merge(spark, _restated(spark, tables_dir, run), root, version=first)
+    W.publish_merge(spark, restated, on_newest=False)
+    removed = snapshot.clean_up(spark, root, keep)
+    spark.createDataFrame(removed, "path string, deleted boolean").write.parquet(f"{run}/removed")
+    return R.union_all(*(
+        snapshot.open_version(spark, root, v)[1]["fact_rating"].select(F.lit(v).cast("int").alias("snapshot"), "*")
+        for v in snapshot.published_versions(spark, root)))
+
+
 def score_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The error of the bias model, fitted on the full-history star, on the ratings that the
     delta files add to it."""
@@ -539,8 +595,7 @@ def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _streamed(spark: SparkSession, tables_dir: str):
     """The stream's state after everything available; it resumes what an earlier process did."""
     from starmart.streaming import ingest
-    home = W.star_home(spark, tables_dir, _stars_root(spark))
-    return ingest(spark, tables_dir, f"{home}/stream")
+    return ingest(spark, tables_dir, W.stream_home(tables_dir, _stars_root(spark)))
 
 
 def stream_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:

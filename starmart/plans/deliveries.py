@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.constraints import FACT_KEY
 from starmart.sources.tables import RawTables, files_of_kind
 
 _DIGEST = "receipt_id bigint, actual_bytes bigint, actual_md5 string"
@@ -87,3 +88,36 @@ def restated_tables(tables: RawTables, verified: DataFrame, redelivered: DataFra
     new = redelivered.join(later.select("receipt_id", "file_idx"), "receipt_id")
     lines = own.unionByName(new.select("file_idx", "line_no", "line"))
     return RawTables(tables.rating_files, lines, tables.title_lines)
+
+
+def delivery_delays(files: DataFrame, receipts: DataFrame, verified: DataFrame) -> DataFrame:
+    """``file_idx, first_intact, delay_days`` of every delta file: its earliest intact delivery and the
+    calendar days from the first delivery to it. Both are null when no delivery is intact."""
+    known = receipts.join(verified.select("receipt_id", "intact"), "receipt_id")
+    day = F.to_date("received_at")
+    per_file = known.groupBy("file_idx").agg(
+        F.min_by(day, "receipt_id").alias("_first_day"),
+        F.min(F.when(F.col("intact"), F.struct("receipt_id", day.alias("day")))).alias("_intact"))
+    return (files_of_kind(files, "delta").select("file_idx").join(per_file, "file_idx", "left")
+            .select("file_idx", F.col("_intact.receipt_id").alias("first_intact"),
+                    F.datediff("_intact.day", "_first_day").alias("delay_days")))
+
+
+def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row for each fact key that differs between two stars: ``change`` (``added``, ``removed`` or
+    ``changed``), ``old_rating`` and ``new_rating``."""
+    sides = (f.select(*FACT_KEY, F.col("rating_value").alias(name))
+             for f, name in ((old, "old_rating"), (new, "new_rating")))
+    change = (F.when(F.col("old_rating").isNull(), "added").when(F.col("new_rating").isNull(), "removed")
+              .otherwise("changed"))
+    before, after = sides
+    return (before.join(after, list(FACT_KEY), "full").filter(~F.col("old_rating").eqNullSafe(F.col("new_rating")))
+            .select(*FACT_KEY, change.alias("change"), "old_rating", "new_rating"))
+
+
+def apply_changes(fact: DataFrame, changes: DataFrame) -> DataFrame:
+    """A copy of the old star's fact brought in line by :func:`fact_changes` alone. Applying the same
+    changes again does nothing."""
+    kept = fact.join(changes.select(*FACT_KEY), list(FACT_KEY), "left_anti").select(*FACT_KEY, "rating_value")
+    return kept.unionByName(changes.filter(F.col("change") != "removed")
+                            .select(*FACT_KEY, F.col("new_rating").alias("rating_value")))

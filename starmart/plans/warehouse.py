@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -255,9 +256,19 @@ def star_home(spark: SparkSession, tables_dir: str, stars_root: str) -> str:
     return f"{stars_root}/{_code_digest()}-{key}"
 
 
+# Raised when a stream's stored state changes its form, so that old state is not read as new.
+STREAM_FORMAT = 1
+
+
+def stream_home(tables_dir: str, stars_root: str) -> str:
+    """The folder of a stream's state. It is named after where the tables are, so the stream goes on
+    where it stopped when they grow or when this library changes."""
+    place = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{stars_root}/streams/v{STREAM_FORMAT}-{place}"
+
+
 def _code_digest() -> str:
     """A digest of this library's source, so a star built by other code is not reused."""
-    import hashlib
     from pathlib import Path
     h = hashlib.sha1()
     for path in sorted(Path(__file__).resolve().parents[1].rglob("*.py")):
@@ -301,47 +312,95 @@ class MergeResult:
     quarantine: DataFrame
 
 
-def merge_deltas(spark: SparkSession, tables: RawTables, star_root: str,
-                 chunk_lines: int = DEFAULT_CHUNK_LINES,
-                 target_root: str | None = None) -> MergeResult:
-    """Merge every delivered delta file into the newest star under ``star_root``.
+@dataclass(frozen=True)
+class JudgedMerge:
+    """Delta rows judged against one version of a star, not published yet."""
+
+    tables: RawTables
+    star_root: str
+    version: int
+    candidates: DataFrame
+    judged: DataFrame
+
+
+def _work_dir(spark: SparkSession, root: str) -> str:
+    return fs.claim_folder(spark, f"{root}/_work/{snapshot_token()}")
+
+
+def _judge(spark: SparkSession, tables: RawTables, star_root: str, candidates: DataFrame, work: str,
+           version: int | None = None) -> JudgedMerge:
+    from starmart.plans import deltas as D
+    version, star = snapshot.open_version(spark, star_root, version)
+    judged = stage(spark, D.judge_deltas(star["fact_rating"], candidates), f"{work}/judged-{snapshot_token()}")
+    return JudgedMerge(tables, star_root, version, candidates, judged)
+
+
+def judge_merge(spark: SparkSession, tables: RawTables, star_root: str,
+                chunk_lines: int = DEFAULT_CHUNK_LINES, target_root: str | None = None,
+                version: int | None = None) -> JudgedMerge:
+    """Judge the delta files against a version (by default the newest) of the star.
 
     Delta ratings with a movie, a valid date and a star in 1..5 are ordered by
     ``(arrived_at, file_idx, line_no)``; a key already in the fact, or taken by an
-    earlier delta row, is refused. Accepted rows are appended as new files of the fact
-    table (loaded rows are never rewritten), new customers and dates join their
-    dimensions, and malformed lines are written to a ``quarantine`` table. The result
-    is a new snapshot version under ``target_root`` (default ``star_root``); its
-    tables reference the loaded files where they are, so nothing is copied. Merging
-    the same files again adds nothing.
+    earlier delta row, is refused.
+    """
+    from starmart.plans import deltas as D
+    work = _work_dir(spark, target_root or star_root)
+    candidates = stage(spark, D.delta_candidates(tables, chunk_lines), f"{work}/candidates")
+    return _judge(spark, tables, star_root, candidates, work, version)
+
+
+def publish_merge(spark: SparkSession, merge: JudgedMerge, target_root: str | None = None,
+                  on_newest: bool = True) -> MergeResult:
+    """Publish judged delta rows as a new version under ``target_root`` (default: the star's own).
+
+    Accepted rows are appended as new files of the fact table (loaded rows are never rewritten), new
+    customers and dates join their dimensions, and malformed lines are written to a ``quarantine``
+    table. The new version references the loaded files where they are, so nothing is copied.
+
+    When another job has published to the star since the rows were judged, they are judged again
+    against its newest version, so neither job's ratings are lost. ``on_newest=False`` publishes on
+    top of the version that they were judged against, whatever came after it.
     """
     from starmart.functions.dates import date_attributes
     from starmart.plans import deltas as D
     from starmart.sources.tables import delta_lines
 
-    version, star = snapshot.open_version(spark, star_root)
-    paths = snapshot.table_paths(spark, star_root, version)
-    work = f"{target_root or star_root}/_work/{snapshot_token()}"
-    candidates = stage(spark, D.delta_candidates(tables, chunk_lines), f"{work}/candidates")
-    judged = stage(spark, D.judge_deltas(star["fact_rating"], candidates), f"{work}/judged_deltas")
-    accepted = judged.filter("accepted")
-    users = (accepted.select(F.col("customer_id").cast("int")).distinct()
-             .join(star["dim_usuario"], "customer_id", "left_anti"))
-    dates = (accepted.select("full_date").distinct()
-             .join(star["dim_fecha"].select("full_date"), "full_date", "left_anti")
-             .select(*date_attributes(F.col("full_date"))))
-    new_tables = {
-        "dim_usuario": users,
-        "dim_fecha": dates,
-        "fact_rating": D.new_fact_rows(judged),
-        "quarantine": D.quarantine(delta_lines(tables)),
-    }
-    carry = {name: paths[name] for name in ("dim_pelicula", "dim_usuario", "dim_fecha",
-                                            "fact_rating") if name in paths}
-    target = target_root or star_root
-    new_version = snapshot.publish(spark, target, new_tables, carry=carry)
-    _, published = snapshot.open_version(spark, target, new_version)
-    return MergeResult(new_version, judged, published["quarantine"])
+    root, target = merge.star_root, target_root or merge.star_root
+    while True:
+        _, star = snapshot.open_version(spark, root, merge.version)
+        paths = snapshot.table_paths(spark, root, merge.version)
+        accepted = merge.judged.filter("accepted")
+        users = (accepted.select(F.col("customer_id").cast("int")).distinct()
+                 .join(star["dim_usuario"], "customer_id", "left_anti"))
+        dates = (accepted.select("full_date").distinct()
+                 .join(star["dim_fecha"].select("full_date"), "full_date", "left_anti")
+                 .select(*date_attributes(F.col("full_date"))))
+        new_tables = {
+            "dim_usuario": users,
+            "dim_fecha": dates,
+            "fact_rating": D.new_fact_rows(merge.judged),
+            "quarantine": D.quarantine(delta_lines(merge.tables)),
+        }
+        carry = {name: paths[name] for name in ("dim_pelicula", "dim_usuario", "dim_fecha",
+                                                "fact_rating") if name in paths}
+        try:
+            version = snapshot.publish(spark, target, new_tables, carry=carry,
+                                       based_on=merge.version if on_newest and target == root else None)
+        except snapshot.StarChanged:
+            merge = _judge(spark, merge.tables, root, merge.candidates, _work_dir(spark, root))
+            continue
+        _, published = snapshot.open_version(spark, target, version)
+        return MergeResult(version, merge.judged, published["quarantine"])
+
+
+def merge_deltas(spark: SparkSession, tables: RawTables, star_root: str,
+                 chunk_lines: int = DEFAULT_CHUNK_LINES,
+                 target_root: str | None = None) -> MergeResult:
+    """Merge every delivered delta file into the newest star under ``star_root``: judge its rows,
+    then publish them. Merging the same files again adds nothing."""
+    merge = judge_merge(spark, tables, star_root, chunk_lines, target_root)
+    return publish_merge(spark, merge, target_root)
 
 
 # --------------------------------------------------------------------------- restart

@@ -1,5 +1,5 @@
 """Small file-system helpers over Hadoop's FileSystem, so they work on any Spark storage
-(local disk, HDFS, object stores). Nothing here deletes anything."""
+(local disk, HDFS, object stores). Only what this process itself made can be deleted."""
 
 from __future__ import annotations
 
@@ -46,15 +46,55 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         raise OSError(f"could not publish marker {path}")
 
 
-def create_new(spark: SparkSession, path: str) -> bool:
-    """Create an empty file only if nothing exists at ``path``; True when this call
+def create_new(spark: SparkSession, path: str, text: str = "") -> bool:
+    """Create a small file only if nothing exists at ``path``; True when this call
     created it (the file system decides between concurrent callers)."""
     fs, p = _fs(spark, path)
     try:
-        fs.create(p, False).close()
-        return True
+        out = fs.create(p, False)
     except Exception:
         return False
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    return True
+
+
+# Folders that this process is the first to write, by the application that made them.
+_made: dict[str, set[str]] = {}
+
+
+def claim_folder(spark: SparkSession, path: str) -> str:
+    """Remember a folder that this run is about to make, so that it may delete it later. A folder
+    that is already there belongs to somebody else and is not remembered."""
+    if not exists(spark, path):
+        _made.setdefault(spark.sparkContext.applicationId, set()).add(path)
+    return path
+
+
+def own_folders(spark: SparkSession) -> set[str]:
+    """Folders that this run made and has not deleted."""
+    return set(_made.get(spark.sparkContext.applicationId, ()))
+
+
+def delete_own(spark: SparkSession, path: str) -> bool:
+    """Delete a folder if this run made it; False, and nothing happens, if it did not."""
+    if path not in own_folders(spark):
+        return False
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+    _made[spark.sparkContext.applicationId].discard(path)
+    return True
+
+
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """Sizes of all data files anywhere under ``path``."""
+    fs, p = _fs(spark, path)
+    found, sizes = fs.listFiles(p, True), []
+    while found.hasNext():
+        status = found.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            sizes.append(status.getLen())
+    return sizes
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
