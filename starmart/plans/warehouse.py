@@ -342,11 +342,13 @@ def judge_merge(spark: SparkSession, tables: RawTables, star_root: str,
 
     Delta ratings with a movie, a valid date and a star in 1..5 are ordered by
     ``(arrived_at, file_idx, line_no)``; a key already in the fact, or taken by an
-    earlier delta row, is refused.
+    earlier delta row, is refused. Customers who were erased from the star take no part.
     """
     from starmart.plans import deltas as D
+    from starmart.plans import erasure
     work = _work_dir(spark, target_root or star_root)
-    candidates = stage(spark, D.delta_candidates(tables, chunk_lines), f"{work}/candidates")
+    wanted = erasure.without_erased(spark, star_root, "candidates", D.delta_candidates(tables, chunk_lines))
+    candidates = stage(spark, wanted, f"{work}/candidates")
     return _judge(spark, tables, star_root, candidates, work, version)
 
 
@@ -364,6 +366,7 @@ def publish_merge(spark: SparkSession, merge: JudgedMerge, target_root: str | No
     """
     from starmart.functions.dates import date_attributes
     from starmart.plans import deltas as D
+    from starmart.plans import erasure
     from starmart.sources.tables import delta_lines
 
     root, target = merge.star_root, target_root or merge.star_root
@@ -380,7 +383,7 @@ def publish_merge(spark: SparkSession, merge: JudgedMerge, target_root: str | No
             "dim_usuario": users,
             "dim_fecha": dates,
             "fact_rating": D.new_fact_rows(merge.judged),
-            "quarantine": D.quarantine(delta_lines(merge.tables)),
+            "quarantine": erasure.without_erased(spark, root, "quarantine", D.quarantine(delta_lines(merge.tables))),
         }
         carry = {name: paths[name] for name in ("dim_pelicula", "dim_usuario", "dim_fecha",
                                                 "fact_rating") if name in paths}

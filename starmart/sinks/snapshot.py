@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -162,15 +163,21 @@ def _read(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
 def _merge_small_files(spark: SparkSession, root: str, versions: list[int]) -> None:
     """Rewrite table folders of many small files as few large ones and point the versions to them.
     A version's tables move in one step, to a new list of paths."""
-    paths = {v: table_paths(spark, root, v) for v in versions}
     moved: dict[str, str] = {}
-    for folder in sorted({f for tables in paths.values() for found in tables.values() for f in found}):
+    for folder in sorted({f for v in versions for found in table_paths(spark, root, v).values() for f in found}):
         sizes = fs.file_sizes(spark, folder)
         files = max(1, -(-sum(sizes) // MERGED_FILE_BYTES))
         if folder.startswith(f"{root}/") and len(sizes) > files and sum(sizes) < SMALL_FILE_BYTES * len(sizes):
             moved[folder] = fs.claim_folder(spark, f"{root}/_merged/{uuid.uuid4().hex[:12]}")
             spark.read.parquet(folder).coalesce(files).write.parquet(moved[folder])
-    for v, tables in paths.items():
+    _repoint(spark, root, versions, moved)
+
+
+def _repoint(spark: SparkSession, root: str, versions: list[int], moved: dict[str, str]) -> None:
+    """Tell each version that some of its folders have been rewritten elsewhere. All tables of a version
+    change in one step."""
+    for v in versions:
+        tables = table_paths(spark, root, v)
         now = {name: [moved.get(f, f) for f in found] for name, found in tables.items()}
         if now != tables:
             base = f"{root}/{_version_name(v)}"
@@ -178,6 +185,23 @@ def _merge_small_files(spark: SparkSession, root: str, versions: list[int]) -> N
             fs.write_marker(spark, f"{base}/{MARKER}-{number:04d}", json.dumps({"version": v, "paths": now}))
 
 
+def rewrite(spark: SparkSession, root: str, change: Callable[[str, DataFrame], DataFrame | None]) -> list[str]:
+    """Change the rows of every published version under ``root``.
+
+    ``change(table name, rows)`` gives a folder's new rows, or None where they stay as they are. A folder
+    that several versions share is rewritten once. Returns the folders that no version needs any more.
+    """
+    versions, moved = published_versions(spark, root), {}
+    folders = {f: name for v in versions for name, found in table_paths(spark, root, v).items() for f in found}
+    for folder, name in sorted(folders.items()):
+        new = change(name, spark.read.parquet(folder))
+        if new is not None:
+            moved[folder] = fs.claim_folder(spark, f"{root}/_rewritten/{uuid.uuid4().hex[:12]}")
+            new.write.parquet(moved[folder])
+    _repoint(spark, root, versions, moved)
+    return sorted(moved)
+
+
 def clean_up(spark: SparkSession, root: str, keep: int) -> list[tuple[str, bool]]:
     """Keep the newest ``keep`` complete versions and remove what none of them needs.
 

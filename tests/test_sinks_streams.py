@@ -98,6 +98,28 @@ def test_stream_restart_does_not_double_count(spark, sf001):
     assert sorted(map(tuple, again.fact().collect())) == sorted(map(tuple, merged.collect()))
 
 
+def test_a_stream_goes_on_when_the_tables_grow(spark, sf001, tmp_path):
+    tables = str(tmp_path)
+    files = spark.read.parquet(f"{sf001}/rating_files.parquet")
+    lines = spark.read.parquet(f"{sf001}/rating_lines.parquet")
+    late = files.agg(F.max("file_idx")).first()[0]
+    lines.filter(F.col("file_idx") != late).write.parquet(f"{tables}/rating_lines.parquet")
+    files.filter(F.col("file_idx") != late).coalesce(1).write.parquet(f"{tables}/rating_files.parquet")
+    first = jobs._streamed(spark, tables)
+    n_commits = len(first.commits())
+    assert first.taken_files().filter(F.col("file_idx") == late).isEmpty()
+
+    # A delivery arrives: its lines join the table, and its manifest lands beside the others.
+    lines.filter(F.col("file_idx") == late).write.mode("append").parquet(f"{tables}/rating_lines.parquet")
+    files.write.parquet(f"{tables}/rating_files_2.parquet")
+    second = jobs._streamed(spark, tables)
+    assert second.root == first.root
+    new = second.commits()[n_commits:]
+    assert [r.file_idx for c in new for r in spark.read.parquet(c["files"]).collect()] == [late]
+    merged = jobs.incremental_file_merge(spark, sf001)
+    assert sorted(map(tuple, second.fact().collect())) == sorted(map(tuple, merged.collect()))
+
+
 def test_approximations_within_bounds(spark, star):
     exact = {r.year: r.usuarios_activos for r in
              jobs.R.yearly_trend(star).collect()}
