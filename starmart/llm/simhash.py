@@ -1,24 +1,21 @@
 """Near-duplicate documents by SimHash fingerprints in a Gray-order hierarchical index.
 
 A fingerprint bit is set when more than half of the document's shingle hashes have it set.
-Sorted by Gray rank, fingerprints that share leading bits lie next to each other, so a masked
-bit pattern (the leading bits) names one run of the order: an upper node of the index.
-
-Fingerprints at most ``2 * d`` bits apart agree in two of any ``2 * d + 2`` segments. The index
-therefore keeps one Gray order for each pair of segments, with these leading, and such
-fingerprints share an upper node in at least one order. A node with a single fingerprint is
-pruned at once. Below a shared node, each fingerprint descends towards all codes within ``d``
-bits of it, adding up its differences on the way; beyond ``d`` a path is pruned with everything
-under it. Two fingerprints within ``2 * d`` bits meet at a leaf code between them, and are linked.
-
-No step compares pairs within a group: a group of near copies costs as much per fingerprint
-as any other, and only as many fingerprints can meet at a code as there are codes near it.
+
+Fingerprints at most ``d`` bits apart agree in two of any ``d + 2`` segments. The index therefore
+keeps one Gray order for each pair of segments, with these leading: fingerprints that share their
+leading bits form a run of the order, and every close pair shares a run in at least one order. Runs
+are dealt to tasks, and each is searched as a tree that drops whole groups of fingerprints (see
+``gray_index``).
+
+Only distinct fingerprints are compared, so copies cost nothing, and no fingerprint has more than
+``64 + 64 * 63 / 2`` others within two bits.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
+from collections.abc import Iterator
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
+from starmart.llm.gray_index import close_pairs
 from starmart.llm.tables import fresh_name, staged, text_bytes
 
 SHINGLE_WORDS = 3
@@ -96,47 +94,43 @@ def _reordered(code: Column, segments: list[tuple[int, int]]) -> Column:
     return out
 
 
-def _near(code: Column, bits: int, allowed: int) -> Column:
-    """All codes that differ from ``code`` in at most ``allowed`` of the lowest ``bits`` bits."""
-    one, places = F.lit(1).cast("long"), F.sequence(F.lit(0), F.lit(bits - 1))
-
-    def descend(found: Column) -> Column:
-        """One more difference, below the last one, on every path."""
-        return F.flatten(F.transform(found, lambda x: F.transform(
-            F.filter(places, lambda place: place < x["last"]),
-            lambda place: F.struct(
-                x["code"].bitwiseXOR(F.call_function("shiftleft", one, place)).alias("code"),
-                place.alias("last")))))
-
-    level = F.array(F.struct(code.alias("code"), F.lit(bits).alias("last")))
-    levels = [level]
-    for _ in range(allowed):
-        levels.append(descend(levels[-1]))
-    return F.concat(*levels)["code"]
+def _linked(max_bits: int):
+    """Close pairs of the runs of equal ``run`` in rows sorted by it and by Gray rank."""
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_run, held = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held_run = np.concatenate([held_run, batch["run"].to_numpy()])
+                held = np.concatenate([held, batch["code"].to_numpy()])
+            starts = np.flatnonzero(np.diff(held_run, prepend=held_run[:1] ^ 1))
+            # The last run may go on in the next batch.
+            end = len(held) if batch is None or not len(starts) else starts[-1]
+            starts = starts[starts < end]
+            # A run with a single fingerprint is pruned at once.
+            sizes = np.diff(starts, append=end)
+            codes = held[:end][np.repeat(sizes > 1, sizes)].view(np.uint64)
+            sizes = sizes[sizes > 1]
+            if len(codes):
+                for a, b in close_pairs(codes, sizes.cumsum() - sizes, max_bits):
+                    yield pa.record_batch({"a": codes[a].view(np.int64), "b": codes[b].view(np.int64)})
+            held_run, held = held_run[end:], held[end:]
+    return links
 
 
 def link(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Edges ``a, b`` that connect exactly the fingerprints connected by pairs within
-    ``max_bits`` (even, at most 6). ``prints``: distinct fingerprints in a stored column ``code``."""
-    if max_bits % 2 or not 0 <= max_bits <= 6:
-        raise ValueError("max_bits must be 0, 2, 4 or 6")
-    orders, visits, paths = _orders(max_bits), [], []
-    for number, (segments, lead) in enumerate(orders):
-        rank = F.shiftrightunsigned(gray_rank(_reordered(F.col("code"), segments)), 64 - lead)
-        visits.append(F.struct(F.lit(number).alias("order"), rank.alias("node")))
-    nodes = prints.select("code", F.explode(F.array(*visits)).alias("at")).select("code", "at.*")
-    shared = (nodes.groupBy("order", "node").agg(F.count(F.lit(1)).alias("n"))
-              .filter(F.col("n") > 1).select("order", "node"))
-    below = staged(nodes.join(shared, ["order", "node"], "left_semi"), "index-nodes")
-    for number, (segments, lead) in enumerate(orders):
-        reordered = _reordered(F.col("code"), segments)
-        paths.append(below.filter(F.col("order") == number).select(
-            "order", "code", F.explode(_near(reordered, 64 - lead, max_bits // 2)).alias("towards")))
-    met = (reduce(DataFrame.unionByName, paths)
-           .groupBy("order", gray_rank(F.col("towards")).alias("leaf"))
-           .agg(F.collect_set("code").alias("codes")).filter(F.size("codes") > 1))
-    return (met.select(F.array_min("codes").alias("a"), F.explode("codes").alias("b"))
-            .filter(F.col("a") != F.col("b")).distinct())
+    """Edges ``a, b``: all pairs of fingerprints within ``max_bits`` (at most 6). ``prints``: distinct
+    fingerprints in a stored column ``code``."""
+    if not 0 <= max_bits <= 6:
+        raise ValueError("max_bits must be from 0 to 6")
+    visits = []
+    for number, (segments, lead) in enumerate(_orders(max_bits)):
+        rank = gray_rank(_reordered(F.col("code"), segments))
+        # Runs of different orders must not meet: their number takes the place of bits below the lead.
+        run = F.shiftleft(F.shiftrightunsigned(rank, 64 - lead), 5).bitwiseOR(F.lit(number))
+        visits.append(F.struct(run.alias("run"), rank.alias("rank")))
+    return (prints.select("code", F.explode(F.array(*visits)).alias("at")).select("code", "at.*")
+            .repartition("run").sortWithinPartitions("run", "rank").select("run", "code")
+            .mapInArrow(_linked(max_bits), "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -3,10 +3,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from starmart.llm import jobs, simhash
+from starmart.llm import gray_index, jobs, simhash
 from starmart.llm.components import connected_components
 from starmart.llm.tables import read_table
 
@@ -66,6 +67,36 @@ def test_links_equal_comparing_all_pairs(spark):
     assert _same_partition(_linked(spark, codes, max_bits=0), _components(codes, 0))
 
 
+def _cluster(n, seed):
+    rng, codes = random.Random(seed), {0x0123456789ABCDEF}
+    while len(codes) < n:
+        codes.add(rng.choice(sorted(codes)) ^ (1 << rng.randrange(24)))
+    return sorted(codes)
+
+
+def _rank(code):
+    for shift in (1, 2, 4, 8, 16, 32):
+        code ^= code >> shift
+    return code
+
+
+def test_the_index_prunes_groups_and_loses_no_pair():
+    runs = [_cluster(n, n) for n in (2, 700, 1, 9, 64)]
+    want = {(a, b) for run in runs for a in run for b in run if a < b and (a ^ b).bit_count() <= 2}
+    visits = {}
+    for name, key in (("gray", _rank), ("plain", int)):
+        codes = np.array([c for run in runs for c in sorted(run, key=key)], np.uint64)
+        starts = np.cumsum([0, *map(len, runs)])[:-1]
+        visited, found = [], []
+        for a, b in gray_index.close_pairs(codes, starts, 2, visited):
+            found += [tuple(sorted(p)) for p in zip(codes[a].tolist(), codes[b].tolist())]
+        assert sorted(found) == sorted((a, b) for run in runs for i, a in enumerate(run) for b in run[i + 1:]
+                                       if (a ^ b).bit_count() <= 2) and set(found) == want
+        visits[name] = sum(visited)
+    # Groups in Gray order share more bits, so more of them are dropped unseen.
+    assert visits["gray"] < 0.95 * visits["plain"] and visits["gray"] < 700 * 700 / 2
+
+
 def test_gray_rank_orders_the_gray_code(spark):
     df = spark.range(64).withColumn("gray", F.col("id").bitwiseXOR(F.shiftright("id", 1)))
     assert all(r.id == r.r for r in df.select("id", simhash.gray_rank(F.col("gray")).alias("r"))
