@@ -9,11 +9,10 @@ import numpy as np
 
 from starmart.llm import jobs
 from starmart.llm.passage_quality import FEATURES, PassageModel, _encoded, encode_passages, fit
-from tests.conftest import data_root
 
 
-def test_held_out_accuracy(spark):
-    tables = os.path.join(data_root(), "sf0.1")
+def test_held_out_accuracy(spark, sf01):
+    tables = os.path.join(os.path.dirname(sf01), "sf0.1")
     scores = jobs.score_document_quality(spark, tables)
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     rows = scores.join(labels, "doc_id").filter("held_out and quality is not null").collect()
