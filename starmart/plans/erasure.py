@@ -22,7 +22,7 @@ def _customer(table: DataFrame) -> Column | None:
     if "customer_id" in table.columns:
         return F.col("customer_id").cast("long")
     if "line" in table.columns:
-        return F.regexp_extract("line", r"^[\s ]*([0-9]{1,18})(?![0-9:])", 1).try_cast("long")
+        return F.regexp_extract("line", r"^[\s\u00A0]*([0-9]{1,18})(?![0-9:])", 1).try_cast("long")
     return None
 
 
