@@ -4,11 +4,12 @@ A line's key is the line without outer white space and with A-Z in lower case. L
 keys found in enough documents are boilerplate: their lines go from every document but the
 one with the largest id among those that hold the key.
 
-The distinct keys are counted as 128-bit hashes. Those at or above the limit are dealt by
-hash into shards of bounded size, and each shard becomes a minimal perfect hash that indexes
-compact arrays of fingerprints, counts and keeping documents. Documents then look their lines
-up in these arrays where they are; no line is shuffled to meet its count. Shards are
-broadcast in groups of bounded size, with one pass over the documents for each group.
+The distinct keys are counted as 128-bit hashes and dealt by hash into shards of bounded size.
+Each shard becomes a minimal perfect hash that indexes compact arrays of fingerprints, counts and
+keeping documents. Keys of a single document are left out, since no limit makes them boilerplate.
+Every executor maps the shards from its disk, and documents look their lines up where they are:
+no line is shuffled to meet its count, and the documents are read twice, however many lines they
+share.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.mapped import MappedRows, numbers
 from starmart.llm.perfect_hash import PerfectHash
 from starmart.llm.tables import fresh_name, staged, text_bytes
 
@@ -29,15 +30,13 @@ MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 # Keys per shard: 24 MB of arrays, built in one task.
 SHARD_KEYS = 1 << 20
-# Shards broadcast together: bounds what an executor holds at once.
-SHARDS_PER_PASS = 4
 TEXTS_PER_STEP = 256
 
 # Stands for a null document id.
 _NO_ID = -(1 << 63)
 _SPACE = b" \t\n\x0b\x0c\r"
 _HASHES = "array<struct<high:long,low:long>>"
-_SHARD = ("shard int, level_bits array<long>, words binary, fingerprints binary, "
+_SHARD = ("shard int, level_bits array<long>, words binary, before binary, fingerprints binary, "
           "counts binary, keepers binary")
 
 
@@ -75,18 +74,17 @@ def _document_keys(text: Column, min_chars: int) -> Column:
     return hashed(text)
 
 
-def shared_lines(docs: DataFrame, doc_id: str, text: str, min_chars: int = MIN_CHARS,
-                 min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Keys in at least ``min_documents`` documents: ``high, low, n_documents, keeper``."""
+def repeated_lines(docs: DataFrame, doc_id: str, text: str, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Keys in two or more documents: ``high, low, n_documents, keeper``."""
     keys = docs.select(F.col(doc_id).cast("long").alias("doc"),
                        F.explode(_document_keys(text_bytes(text), min_chars)).alias("key"))
     return (keys.groupBy("key.high", "key.low")
             .agg(F.count(F.lit(1)).alias("n_documents"), F.max("doc").alias("keeper"))
-            .filter(F.col("n_documents") >= min_documents))
+            .filter(F.col("n_documents") > 1))
 
 
 def build_shards(lines: DataFrame, shards: int) -> DataFrame:
-    """The perfect-hash shards of ``shared_lines``, one row each; empty shards have none."""
+    """The perfect-hash shards of ``repeated_lines``, one row each; empty shards have none."""
 
     def build(table: pa.Table) -> pa.Table:
         cols = {c: table[c].combine_chunks() for c in table.column_names}
@@ -96,9 +94,9 @@ def build_shards(lines: DataFrame, shards: int) -> DataFrame:
         keepers = cols["keeper"].fill_null(_NO_ID).to_numpy()
         return pa.table({
             "shard": cols["shard"][:1], "level_bits": pa.array([index.level_bits]),
-            "words": [index.words.tobytes()],
+            "words": [index.words.tobytes()], "before": [index.before.tobytes()],
             "fingerprints": [keys[order, 1].tobytes()],
-            "counts": [cols["n_documents"].to_numpy()[order].astype("<i4").tobytes()],
+            "counts": [cols["n_documents"].to_numpy()[order].tobytes()],
             "keepers": [keepers[order].tobytes()]})
 
     shard = F.pmod(F.col("high"), F.lit(shards)).cast("int")
@@ -106,46 +104,53 @@ def build_shards(lines: DataFrame, shards: int) -> DataFrame:
 
 
 class LineIndex:
-    """A group of shards, ready to probe."""
+    """All shards, ready to probe."""
 
-    def __init__(self, shards: int, rows: list[tuple]):
+    def __init__(self, table: MappedRows, shards: int):
         self.shards = shards
-        self.parts = {shard: (PerfectHash(np.frombuffer(words, "<u8"), bits),
-                              np.frombuffer(prints, "<u8"), np.frombuffer(keepers, "<i8"))
-                      for shard, bits, words, prints, keepers in rows}
-
-    def keepers(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys (n x 2) are in the index, and the document that keeps each."""
+        self.parts = {
+            row["shard"].as_py(): (
+                PerfectHash(numbers(row["words"], "<u8"), row["level_bits"].as_py(),
+                            numbers(row["before"], "<i8")),
+                numbers(row["fingerprints"], "<u8"), numbers(row["counts"], "<i8"),
+                numbers(row["keepers"], "<i8"))
+            for row in table.rows()}
+
+    def keepers(self, keys: np.ndarray, min_documents: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys (n x 2) are in ``min_documents`` documents, and the one that keeps each."""
         found, keepers = np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
         home = keys[:, 0].view(np.int64) % self.shards
-        for shard, (index, prints, kept_by) in self.parts.items():
-            rows = np.flatnonzero(home == shard)
+        by_shard = np.argsort(home, kind="stable")
+        for rows in np.split(by_shard, np.flatnonzero(np.diff(home[by_shard])) + 1):
+            if home[rows[0]] not in self.parts:
+                continue
+            index, prints, counts, kept_by = self.parts[home[rows[0]]]
             at = index.index(keys[rows])
-            real = (at >= 0) & (prints[at] == keys[rows, 1])
+            real = (at >= 0) & (prints[at] == keys[rows, 1]) & (counts[at] >= min_documents)
             found[rows[real]] = True
             keepers[rows[real]] = kept_by[at[real]]
         return found, keepers
 
 
-_indexes: dict[str, LineIndex] = {}
+_indexes: dict[tuple[str, ...], LineIndex] = {}
 
 
-def _index(block: Broadcast, key: str) -> LineIndex:
-    if key not in _indexes:
+def _index(table: MappedRows, shards: int) -> LineIndex:
+    if table.names not in _indexes:
         _indexes.clear()
-        _indexes[key] = LineIndex(*block.value)
-    return _indexes[key]
+        _indexes[table.names] = LineIndex(table, shards)
+    return _indexes[table.names]
 
 
-def _drop_lines(doc: Column, text: Column, block: Broadcast, block_key: str,
-                min_chars: int) -> Column:
-    """The text without the lines that ``block`` gives to other documents."""
+def _drop_lines(doc: Column, text: Column, table: MappedRows, shards: int, min_chars: int,
+                min_documents: int) -> Column:
+    """The text without the lines that other documents keep."""
     out_type = pa.struct([("text", pa.string()), ("n_lines", pa.int64()),
                           ("n_dropped", pa.int64())])
 
     @F.arrow_udf("text string, n_lines long, n_dropped long")
     def dropped(ids: pa.Array, texts: pa.Array) -> pa.Array:
-        index, kept, n_lines, n_dropped = _index(block, block_key), [], [], []
+        index, kept, n_lines, n_dropped = _index(table, shards), [], [], []
         for k in range(0, len(texts), TEXTS_PER_STEP):
             lines, places, keys = [], [], []
             for row, body in enumerate(texts.slice(k, TEXTS_PER_STEP).to_pylist()):
@@ -159,7 +164,7 @@ def _drop_lines(doc: Column, text: Column, block: Broadcast, block_key: str,
             gone = [0] * len(lines)
             if keys:
                 own = ids.slice(k, TEXTS_PER_STEP).fill_null(_NO_ID).to_numpy()
-                found, keepers = index.keepers(_digests(keys))
+                found, keepers = index.keepers(_digests(keys), min_documents)
                 for i in np.flatnonzero(found):
                     row, at = places[i]
                     if own[row] != keepers[i]:
@@ -177,35 +182,21 @@ def _drop_lines(doc: Column, text: Column, block: Broadcast, block_key: str,
 
 def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS,
-                      shard_keys: int = SHARD_KEYS, shards_per_pass: int = SHARDS_PER_PASS,
-                      counts: str | None = None) -> DataFrame:
+                      shard_keys: int = SHARD_KEYS, counts: str | None = None) -> DataFrame:
     """The documents without the lines that the rule above removes; other columns stay.
 
     ``counts`` names a struct column to add, with ``n_lines`` (before dropping) and
     ``n_dropped``. A null text counts as one empty line; it stays null. A document that loses
     all lines keeps an empty text. Rows that share an id all keep what that id keeps; null
-    ids are one id below all others. ``docs`` is read once to count the lines and once for
-    each group of shards.
+    ids are one id below all others. ``docs`` is read once to count the lines and once to drop
+    them.
     """
-    lines = staged(shared_lines(docs, doc_id, text, min_chars, min_documents), "shared-lines")
-    n_shards = max(1, math.ceil(lines.count() / shard_keys))
-    table = staged(build_shards(lines, n_shards), "line-index")
-    context, tally = docs.sparkSession.sparkContext, fresh_name(docs, "_tally")
-    step = fresh_name(docs, "_step")
-    for first in range(0, n_shards, shards_per_pass):
-        group = table.filter(F.col("shard").between(first, first + shards_per_pass - 1))
-        rows = group.select("shard", "level_bits", "words", "fingerprints", "keepers").collect()
-        block = context.broadcast((n_shards, [(r[0], r[1], *map(bytes, r[2:])) for r in rows]))
-        key = f"{context.applicationId}-{block._jbroadcast.id()}"
-        now = docs.withColumn(step, _drop_lines(F.col(doc_id).cast("long"), text_bytes(text),
-                                                block, key, min_chars))
-        n_lines, n_gone = F.col(f"{step}.n_lines"), F.col(f"{step}.n_dropped")
-        if first:
-            n_lines = F.col(f"{tally}.n_lines")
-            n_gone = n_gone + F.col(f"{tally}.n_dropped")
-        docs = (now.withColumn(tally, F.struct(n_lines.alias("n_lines"), n_gone.alias("n_dropped")))
-                .withColumn(text, F.when(F.col(text).isNotNull(), F.col(f"{step}.text")))
-                .drop(step))
-        if first + shards_per_pass < n_shards:
-            docs = staged(docs, "line-pass")
-    return docs.withColumnRenamed(tally, counts) if counts else docs.drop(tally)
+    lines = staged(repeated_lines(docs, doc_id, text, min_chars), "repeated-lines")
+    shards = max(1, math.ceil(lines.count() / shard_keys))
+    table, step = MappedRows(build_shards(lines, shards), "line-index"), fresh_name(docs, "_step")
+    out = (docs.withColumn(step, _drop_lines(F.col(doc_id).cast("long"), text_bytes(text), table,
+                                             shards, min_chars, min_documents))
+           .withColumn(text, F.when(F.col(text).isNotNull(), F.col(f"{step}.text"))))
+    if counts:
+        out = out.withColumn(counts, F.struct(f"{step}.n_lines", f"{step}.n_dropped"))
+    return out.drop(step)

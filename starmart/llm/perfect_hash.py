@@ -23,12 +23,15 @@ def _positions(keys: np.ndarray, level: int, bits: int) -> np.ndarray:
 
 
 class PerfectHash:
-    """``words``: the levels' bits, 64 to a word; ``level_bits``: bits of each level."""
+    """``words``: the levels' bits, 64 to a word; ``level_bits``: bits of each level;
+    ``before``: set bits before each word, counted here unless given."""
 
-    def __init__(self, words: np.ndarray, level_bits: list[int]):
+    def __init__(self, words: np.ndarray, level_bits: list[int], before: np.ndarray | None = None):
         self.words, self.level_bits = words, level_bits
-        counts = np.bitwise_count(words).astype(np.int64)
-        self.before = np.cumsum(counts) - counts
+        if before is None:
+            counts = np.bitwise_count(words).astype(np.int64)
+            before = np.cumsum(counts) - counts
+        self.before = before
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:

@@ -55,14 +55,25 @@ def test_job_equals_definition(spark, write_documents, odd_rows):
     assert sorted(map(tuple, got)) == _plain(rows)
 
 
-def test_many_shards_and_passes_change_nothing(spark, write_documents):
+def test_many_shards_change_nothing(spark, write_documents):
     rows = _rows()
     docs = read_table(spark, write_documents(rows), "documents")
-    got = line_dedup.drop_shared_lines(docs, shard_keys=5, shards_per_pass=2, counts="lines")
+    got = line_dedup.drop_shared_lines(docs, shard_keys=5, counts="lines")
     assert sorted((r.doc_id, r.lines.n_lines, r.lines.n_dropped,
                    hashlib.sha256(r.text.encode()).hexdigest()) for r in got.collect()) == _plain(rows)
 
 
+def test_counts_in_the_index_decide(spark, write_documents):
+    """One line in each number of documents from 1 to 8; the limit is applied when looking up."""
+    lines = {n: f"this line stands in exactly {n} of the documents" for n in range(1, 9)}
+    rows = [(i, "\n".join(lines[n] for n in lines if i < n)) for i in range(8)]
+    docs = read_table(spark, write_documents(rows), "documents")
+    for limit in (2, 5, 8):
+        got = line_dedup.drop_shared_lines(docs, min_documents=limit).collect()
+        assert {r.doc_id: r.text for r in got} == {
+            i: "\n".join(lines[n] for n in lines if i == n - 1 or i < n < limit) for i in range(8)}
+
+
 def test_other_columns_and_nulls_stay(spark, write_documents):
     line = "a line of boilerplate that every document has"
     rows = [(i, line) for i in range(6)] + [(None, line), (9, None)]
