@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from starmart.llm import decontaminate, jobs
@@ -65,6 +66,49 @@ def test_searching_in_blocks_changes_nothing(spark, write_documents):
         sorted((i, *_plain(t, items)[:3]) for i, t in docs)
 
 
+def test_many_blocks_and_small_batches(spark, write_documents):
+    rng = random.Random(10)
+    items = [(i, " ".join(f"w{rng.randint(0, 99)}" for _ in range(60))) for i in range(50)]
+    docs = [(i, f"before {items[i % 50][1]} after") for i in range(300)]
+    folder, setting = _tables(spark, write_documents, docs, items), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 7)
+    try:
+        shared = decontaminate.passages(F.col("text"), read_table(spark, folder, "benchmark"), block_bytes=1100)
+        got = read_table(spark, folder, "documents").select("doc_id", shared.alias("s")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(got) == 300
+    assert all(r.s.n_hit == 60 and r.s["items"] == [str(r.doc_id % 50)] for r in got)
+
+
+def test_tables_are_opened_once_per_process(monkeypatch):
+    class Stored:
+        names, opened = ("one",), 0
+
+        def rows(self):
+            self.opened += 1
+            return []
+
+    monkeypatch.setattr(decontaminate, "_searches", {})
+    stored = Stored()
+    for _ in range(5):
+        decontaminate._searches_of(stored)
+    assert stored.opened == 1
+
+
+def test_long_texts_are_searched_in_stretches():
+    """A text of many stretches, with a passage across every border between two."""
+    item = [f"p{i}".encode() for i in range(13)]
+    words = [f"w{i % 97}".encode() for i in range(5000)]
+    for border in range(decontaminate.STRETCH, 4900, decontaminate.STRETCH):
+        words[border - 6:border + 7] = item
+    table = decontaminate.build_table([("1", item)], 13)
+    search = decontaminate.PatternSearch({k: pa.scalar(v) for k, v in table.items()})
+    (n_words, n_hit, spans, items), = decontaminate.find_passages([b" ".join(words)], [search])
+    assert (n_words, n_hit, len(spans), items) == (5000, 9 * 13, 9, ["1"])
+
+
 def test_filter_keeps_clean_documents_and_columns(spark, write_documents):
     passage = " ".join(f"p{i}" for i in range(30))
     docs = [(1, "clean words only"), (2, passage), (3, passage + " x" * 1000), (4, None)]
