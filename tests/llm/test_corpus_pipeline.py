@@ -43,6 +43,10 @@ def test_run_on_empty_and_null_rows(spark, tokenizer_dir, write_documents, rows)
 
 
 def test_run_on_odd_rows(spark, tokenizer_dir, write_documents, odd_rows):
-    folder = write_documents(odd_rows)
-    _write_benchmark(spark, folder, [(1, "a b c")])
-    assert corpus_pipeline.run(spark, folder).count() >= 0
+    """Odd texts go, and good ones among them stay whole, whatever their ids."""
+    good = [" ".join(f"{w} the of" for w in (f"word{i}x{k}" for k in range(40))) for i in range(4)]
+    folder = write_documents(odd_rows + [(None, good[0]), (50, good[1]), (51, good[2]), (-7, good[3])])
+    _write_benchmark(spark, folder, [(1, "a b c"), (None, None), (1, "")])
+    packed = corpus_pipeline.run(spark, folder).collect()
+    assert {r.doc_id for r in packed} == {None, 50, 51, -7} and len(packed) == 4
+    assert all(r.start == 0 and r.length > 120 for r in packed)
