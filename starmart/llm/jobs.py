@@ -117,7 +117,8 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's host and path, the longest rule that fits and the verdict: ``page_id, host,
     path, rule, verdict``. A URL that no rule fits is allowed."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
-    return url_filter.judge_urls(pages, URL_RULES, keep=("page_id",))
+    rules = spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string")
+    return url_filter.judge_urls(pages, rules, keep=("page_id",))
 
 
 def find_document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
