@@ -68,7 +68,8 @@ def find_licences(docs: DataFrame, known: list[tuple[str, str]] | None = None,
 
     ``known`` lists (name, text); it is configuration, so its digests are broadcast. Two names
     with the same canonical text both show. Null and empty texts match nothing, and so does a
-    text made of copyright lines only.
+    text made of copyright lines only. Repeated rows are each reported; texts of any length are
+    read as a whole.
     """
     listed = {(name, xxhash.xxh3_128_digest(form)) for name, body in known or known_texts()
               if (form := canonical(body.encode()))}

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from starmart.llm import hash_tree, jobs
+from starmart.llm.numbering import number_within
 
 
 def _shards(spark, n, tree):
@@ -21,6 +24,40 @@ def test_rows_follow_the_weights(spark):
         assert abs(counts[shard] / 40000 - share) < 0.02
 
 
+def _plain_place(key, tree):
+    """Draw for every child of a node, take the smallest, and go on from there."""
+    def weight(node):
+        return sum(map(weight, node.values())) if isinstance(node, dict) else node
+
+    path, node = [], tree
+    for level in ("region", "rack", "shard"):
+        draws = []
+        for child, below in node.items():
+            seed = xxhash.xxh64_intdigest(f"{level}{child}".encode(), 42)
+            bits = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), seed) >> 11
+            if weight(below):
+                draws.append((-math.log((bits + 0.5) / 2 ** 53) / weight(below), child))
+        path.append(min(draws)[1])
+        node = node[path[-1]]
+    return tuple(path)
+
+
+def test_placement_equals_plain_draws(spark):
+    tree = {0: {0: {0: 1.0, 1: 3.0}, 5: {9: 0.5}}, 1: {1: {2: 4.0}, 2: {3: 0.0, 4: 2.5}}, 2: {7: {8: 0.0}}}
+    got = _shards(spark, 3000, tree)
+    assert all((r.region, r.rack, r.shard) == _plain_place(k, tree) for k, r in got.items())
+
+
+def test_numbers_have_no_gaps_whatever_the_columns(spark):
+    rows = spark.range(500).selectExpr("id % 3 AS _group", "id AS _start", "'x' AS _bucket", "id AS _n")
+    got = number_within(rows, "_group", ["_start"], "at")
+    assert got.columns == ["_group", "_start", "_bucket", "_n", "at"]
+    places = defaultdict(list)
+    for r in got.collect():
+        places[r._group].append(r["at"])
+    assert all(sorted(p) == list(range(len(p))) for p in places.values()) and len(places) == 3
+
+
 def test_each_added_shard_takes_rows_only_into_itself(spark):
     tree = hash_tree.even_tree(24)
     before = _shards(spark, 20000, tree)

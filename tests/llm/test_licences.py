@@ -1,9 +1,10 @@
 from __future__ import annotations
 
+import random
 import re
 from importlib import resources
 
-from starmart.llm import jobs
+from starmart.llm import jobs, licences
 from starmart.llm.licence_texts import LICENCE_TEXTS
 
 MIT = dict(reversed(LICENCE_TEXTS[:1]))["MIT"]
@@ -58,3 +59,26 @@ def test_notice_lines_name_the_version(spark, write_documents):
     }
     assert _found(spark, write_documents, [(1, "\n".join(lines))]) == [
         (1, i, name) for i, name in enumerate(lines.values(), 1) if name]
+
+
+def test_finds_what_comparing_every_text_finds(spark):
+    """Every document and line is compared, word by word, with every known text."""
+    known = [("A", "Use it, and keep this notice."), ("B", "Use it\nand keep THIS notice"), ("C", "Use it"),
+             ("D", "No warranty.\nUse it"), ("E", "no warranty")]
+    words = ["use", "Use", "it", "it,", "and", "keep", "this", "notice.", "no", "warranty", "\n", "\n", "--"]
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(words, k=draw.randint(0, 7))) for _ in range(1500)]
+    texts += [k for _, k in known] * 3 + ["Use it " * 300_000, "Use it\n" * 50_000]
+
+    def plain(text):
+        return re.findall("[a-z]+", text.lower())
+
+    forms = [(name, plain(k)) for name, k in known]
+    want = []
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        parts = [text, *(lines if len(lines) > 1 else [])]
+        want += [(i, at, name) for at, part in enumerate(parts) for name, form in forms if plain(part) == form]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted(map(tuple, licences.find_licences(docs, known).collect()))
+    assert got == sorted(want) and {name for *_, name in want} == set("ABCDE")
