@@ -5,6 +5,7 @@ All rating and title lines here are made up for the tests.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 
 from starmart import jobs
 from starmart.plans import extract as X
+from starmart.plans.star import build_fact_extract
 from starmart.sources.tables import bulk_lines, read_raw_tables
 
 from fixture_tables import write_tables
@@ -102,3 +104,35 @@ def test_render_then_parse_is_identity(spark, blocks, chunk):
     got = X.extract_ratings(bulk_lines(tables), None, chunk_lines=chunk).orderBy("seq").collect()
     assert [(r.movie_id, r.customer_id, r.rating, r.date) for r in got] == expected
     assert [r.seq for r in got] == list(range(1, len(expected) + 1))
+
+
+# The JVM never compiles a method with more bytes of code than this.
+COMPILED_BYTES = 8000
+
+
+@pytest.mark.parametrize("on_malformed", [X.FAIL, X.REJECT])
+def test_generated_code_is_short_enough_to_be_compiled(spark, on_malformed):
+    lines = bulk_lines(read_raw_tables(spark, _tables(["1:", "10,5,2005-01-01"])))
+    fact = build_fact_extract(X.extract_ratings(lines, None, on_malformed=on_malformed))
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        code = debug.codegenString(fact.select("*")._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= COMPILED_BYTES
+
+
+@pytest.mark.parametrize("job", [jobs.cap_fact_rows, jobs.date_key_lookup])
+def test_lines_are_parsed_once_for_several_uses(spark, job):
+    found = job(spark, _tables(["1:", "10,5,2005-01-01", "11,4,2005-02-30", "12,3,2005-01-02"]))
+    assert not any("rating_lines" in path for path in found.inputFiles())
+    assert {r.seq: r.date_key for r in found.collect() if r.date_key} == {1: 20050101, 3: 20050102}
+
+
+def test_a_refused_rating_names_the_kept_one(spark):
+    found = jobs.primary_key_first_wins(spark, _tables(
+        ["1:", "10,9,2005-01-01", "10,5,2005-01-01", "10,4,2005-01-01", "11,4,2005-01-01"]))
+    assert [tuple(r) for r in found.collect()] == [(3, 10, 1, 20050101, 4, 2, 5)]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString().split("Window")[0]
