@@ -29,10 +29,12 @@ def in_star_range(rating: Column) -> Column:
 
 
 def judge_first_wins(df: DataFrame, keys: tuple[str, ...] | list[str], order: str,
-                     eligible: Column, ineligible_outcome: str) -> DataFrame:
+                     eligible: Column, ineligible_outcome: str,
+                     kept: dict[str, str] | None = None) -> DataFrame:
     """Add ``outcome``: ``ineligible_outcome`` for rows failing ``eligible``; among the
     rest, 'loaded' for the lowest ``order`` per key and 'rejected_duplicate_key' for
-    later rows. Also adds ``kept_order``, the ``order`` of the row that kept the key.
+    later rows. Also adds ``kept_order``, the ``order`` of the row that kept the key, and
+    for each new name in ``kept`` that row's value of the column it stands for.
 
     One shuffle on the key; eligible and ineligible rows form separate groups, so a
     rejected row can never claim a key. ``order`` must be unique.
@@ -40,22 +42,26 @@ def judge_first_wins(df: DataFrame, keys: tuple[str, ...] | list[str], order: st
     ok = eligible.alias("_ok")
     # ``order`` is unique, so the first row of a key is the one holding its minimum:
     # one unordered window per key group, no running frame.
-    first = F.min(F.col(order)).over(Window.partitionBy(*keys, "_ok"))
+    group = Window.partitionBy(*keys, "_ok")
+    firsts = {"kept_order": F.min(F.col(order)).over(group),
+              **{name: F.min_by(column, order).over(group) for name, column in (kept or {}).items()}}
     judged = (df.withColumn("_ok", ok)
-              .withColumn("kept_order", F.when(F.col("_ok"), first)))
+              .withColumns({name: F.when(F.col("_ok"), first) for name, first in firsts.items()}))
     outcome = (F.when(~F.col("_ok"), F.lit(ineligible_outcome))
                .when(F.col(order) == F.col("kept_order"), F.lit(OUTCOME_LOADED))
                .otherwise(F.lit(OUTCOME_DUPLICATE)))
     return judged.withColumn("outcome", outcome).drop("_ok")
 
 
-def judge_facts(fact_extract: DataFrame) -> DataFrame:
+def judge_facts(fact_extract: DataFrame, kept_rating: bool = False) -> DataFrame:
     """Judge fact-extract rows: range rule first, then first-wins on the fact key.
 
-    Adds ``outcome`` and ``kept_seq`` (the seq that kept the key, for in-range rows).
+    Adds ``outcome`` and ``kept_seq`` (the seq that kept the key, for in-range rows), and on
+    request ``kept_rating``, the star of that row.
     """
     judged = judge_first_wins(fact_extract, FACT_KEY, "seq",
-                              in_star_range(F.col("rating_value")), OUTCOME_RANGE)
+                              in_star_range(F.col("rating_value")), OUTCOME_RANGE,
+                              {"kept_rating": "rating_value"} if kept_rating else {})
     return judged.withColumnRenamed("kept_order", "kept_seq")
 
 
