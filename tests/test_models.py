@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from starmart import jobs
@@ -90,3 +92,22 @@ def test_sampled_shares_are_close_to_the_exact_ones(spark, sf001):
     for r in drawn:
         share = exact[r.rating_value]
         assert abs(r.est_porcentaje - share) <= 5 * math.sqrt(share * (100 - share) / n)
+
+
+@pytest.mark.parametrize("listed", [0, 40, 1 << 23])
+@pytest.mark.parametrize("batch", [1, 7, 1000])
+def test_pairs_do_not_depend_on_batches(monkeypatch, listed, batch):
+    monkeypatch.setattr(pairs, "LISTED_PAIRS", listed)
+    rng, rows, want = np.random.default_rng(1), [], Counter()
+    for customer in range(60):
+        movies = np.sort(rng.choice(24, rng.integers(1, 20), replace=False))
+        want.update(combinations(movies.tolist(), 2))
+        rows += [(0, min(b, other), max(b, other), customer, movies[movies // 8 == b].astype(np.int32))
+                 for b in set(movies // 8) for other in range(3)]
+    columns = ["_group", "_lo", "_hi", "customer_id"]
+    table = pd.DataFrame(rows, columns=[*columns, "_numbers"]).sort_values(columns)
+    found = Counter()
+    for part in pairs._block_products(8, 5)(table.iloc[i:i + batch] for i in range(0, len(table), batch)):
+        for a, b, n in part.itertuples(index=False):
+            found[a, b] += n
+    assert found == want
