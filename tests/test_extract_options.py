@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from starmart import session
 from starmart.functions.dates import parse_date_strict
-from starmart.operators.lines import malformed_lines
+from starmart.operators.lines import classify_lines, malformed_lines, with_rating_fields, with_text
+from starmart.operators.positioning import position_lines
+from starmart.sources.tables import lines_of_stored_files
 from starmart.operators.titles import release_year
 from starmart.plans import extract as X
 
@@ -81,3 +83,14 @@ def test_release_year_is_never_null(spark):
 def test_local_folders_are_for_local_mode_only():
     assert session._is_local("local") and session._is_local("local[4]")
     assert not session._is_local("local-cluster[2,1,1024]") and not session._is_local("yarn")
+
+
+def test_lines_of_few_files_are_scanned_within_bounds(spark, tmp_path):
+    rows = [(f, n, "x") for f in range(9) for n in range(3)]
+    spark.createDataFrame(rows, "file_idx long, line_no long, line string").write.parquet(f"{tmp_path}/lines")
+    files = spark.createDataFrame([(4,), (6,)], "file_idx long")
+    got = lines_of_stored_files(spark.read.parquet(f"{tmp_path}/lines"), files)
+    assert sorted({r.file_idx for r in got.collect()}) == [4, 6] and got.count() == 6
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(file_idx,4)" in plan and "LessThanOrEqual(file_idx,6)" in plan
+    assert lines_of_stored_files(got, files.limit(0)).count() == 0
