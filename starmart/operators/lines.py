@@ -16,6 +16,9 @@ KIND_RATING = "rating"
 # A rating line that was set aside because it breaks the line format.
 KIND_MALFORMED = "malformed"
 
+# A rating line in its usual spelling. Others may be well-formed too.
+PLAIN_RATING = r"^[0-9]{1,9},[0-9]{1,9},[^,]*\z"
+
 REASON_FIELD_COUNT = "field_count"
 REASON_NOT_INTEGER = "not_integer"
 
@@ -102,8 +105,10 @@ def parse_rating_records(lines: DataFrame) -> DataFrame:
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Rating lines that break the line format: ``file_idx, line_no, line, reason``.
 
-    Invalid dates and out-of-range stars are not malformed; the load judges them.
+    Invalid dates and out-of-range stars are not malformed; the load judges them. One look at
+    a line tells most well-formed ones, so only the few others are taken apart.
     """
-    parsed = with_rating_fields(classify_lines(with_text(lines)))
+    plain = F.coalesce(F.col("line").rlike(PLAIN_RATING), F.lit(False))
+    parsed = with_rating_fields(classify_lines(with_text(lines.filter(~plain))))
     return (parsed.filter(F.col("malformed_reason").isNotNull())
             .select("file_idx", "line_no", "line", F.col("malformed_reason").alias("reason")))

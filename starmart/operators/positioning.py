@@ -161,21 +161,25 @@ def position_lines(classified: DataFrame, payload: list[str],
         # of a million ratings only a few chunks of a large input move at all.
         lines = lines.join(chunks.select("file_idx", "_chunk"), ["file_idx", "_chunk"], "left_semi")
 
-    is_rating = (F.col("kind") == KIND_RATING).cast("long")
+    # A line with a header code is a header, any other a rating: neither its kind nor its id moves.
+    is_header = F.col("_hdr_code").isNotNull()
+    is_rating = (~is_header).cast("long")
     in_chunk = (Window.partitionBy("file_idx", "_chunk").orderBy("line_no")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    windowed = (lines.select("file_idx", "line_no", "kind", "header_id", "_chunk", "_hdr_code",
-                             *payload)
+    windowed = (lines.select("file_idx", "line_no", "_chunk", "_hdr_code", *payload)
                 .withColumn("_hdr", F.last("_hdr_code", ignorenulls=True).over(in_chunk))
                 .withColumn("_rc", F.sum(is_rating).over(in_chunk)))
     joined = windowed.join(chunks.select("file_idx", "_chunk", "_carry", "_offset"),
                            ["file_idx", "_chunk"])
     code = F.coalesce(F.col("_hdr"), F.col("_carry"))
-    return (joined
-            .withColumn("movie_id", F.when(code != F.lit(_BAD_HEADER), code.cast("int")))
-            .withColumn("has_header", code.isNotNull())
-            .withColumn("ratings_before", (F.col("_offset") + F.col("_rc") - is_rating).cast("long"))
-            .drop("_chunk", "_hdr_code", "_hdr", "_rc", "_carry", "_offset"))
+    return joined.select(
+        "file_idx", "line_no",
+        F.when(is_header, F.lit(KIND_HEADER)).otherwise(F.lit(KIND_RATING)).alias("kind"),
+        F.when(F.col("_hdr_code") != F.lit(_BAD_HEADER), F.col("_hdr_code").cast("int")).alias("header_id"),
+        *payload,
+        F.when(code != F.lit(_BAD_HEADER), code.cast("int")).alias("movie_id"),
+        code.isNotNull().alias("has_header"),
+        (F.col("_offset") + F.col("_rc") - is_rating).cast("long").alias("ratings_before"))
 
 
 def seq_of(positioned: DataFrame) -> Column:

@@ -85,6 +85,29 @@ def test_local_folders_are_for_local_mode_only():
     assert not session._is_local("local-cluster[2,1,1024]") and not session._is_local("yarn")
 
 
+def test_quick_look_hides_no_malformed_line(spark):
+    # Made-up lines around the usual spelling.
+    texts = ["10,5,2005-01-01", "10,5,", "10,5", "10,5,2005-01-01,x", "10,,2005-01-01", "x,5,2005-01-01",
+             "9999999999,5,2005-01-01", "+10,5,2005-01-01", "10,5,a:", " 10,5,b\n", "7:", "", ",,", "10,5,\n,"]
+    lines = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)], "file_idx long, line_no long, line string")
+    parsed = with_rating_fields(classify_lines(with_text(lines))).filter("malformed_reason is not null")
+    want = sorted((r.line_no, r.malformed_reason) for r in parsed.collect())
+    assert sorted((r.line_no, r.reason) for r in malformed_lines(lines).collect()) == want
+    assert [n for n, _ in want] == [2, 3, 4, 5, 6, 12, 13]
+    plan = malformed_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan
+
+
+def test_only_code_and_payload_of_a_line_are_shuffled(spark):
+    lines = spark.createDataFrame([(0, 1, "7:"), (0, 2, "10,5,2005-01-01")], "file_idx long, line_no long, line string")
+    placed = position_lines(classify_lines(with_text(lines)), ["text"])
+    assert [(r.kind, r.header_id, r.movie_id, r.ratings_before) for r in placed.orderBy("line_no").collect()] == [
+        ("header", 7, 7, 0), ("rating", None, 7, 0)]
+    window = next(x for x in placed._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Window [" in x)
+    below = placed._jdf.queryExecution().optimizedPlan().toString().split(window)[1].split("\n")[1]
+    assert "Project" in below and "header_id" not in below and " AS kind" not in below
+
+
 def test_lines_of_few_files_are_scanned_within_bounds(spark, tmp_path):
     rows = [(f, n, "x") for f in range(9) for n in range(3)]
     spark.createDataFrame(rows, "file_idx long, line_no long, line string").write.parquet(f"{tmp_path}/lines")
