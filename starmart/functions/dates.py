@@ -15,13 +15,18 @@ def parse_date_strict(text: Column, date_format: str = DATE_PATTERN) -> Column:
     """The date named by ``text`` when it is a real calendar day spelled exactly as
     ``date_format`` says; otherwise null. The format consists of ``yyyy``, ``MM`` and
     ``dd`` once each and of other characters that are not letters, which stand for
-    themselves. No trimming, no other spellings, leap years respected."""
+    themselves. No trimming, no other spellings, leap years respected.
+
+    Once the shape is known, its numbers are read as an ISO date, which is several times faster
+    than parsing by a format."""
     fields = re.findall("[A-Za-z]+", date_format)
     if sorted(fields) != ["MM", "dd", "yyyy"]:
         raise ValueError(f"not a format of yyyy, MM and dd: {date_format!r}")
     shape = "".join(f"[0-9]{{{len(part)}}}" if part in fields else re.escape(part)
                     for part in re.split("([A-Za-z]+)", date_format))
-    return F.when(text.rlike(f"^{shape}$"), F.try_to_date(text, date_format))
+    iso = text if date_format == DATE_PATTERN else F.concat_ws("-", *(
+        text.substr(date_format.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")))
+    return F.when(text.rlike(rf"^{shape}\z"), iso.try_cast("date"))
 
 
 def date_key(d: Column) -> Column:

@@ -117,3 +117,10 @@ def test_lines_of_few_files_are_scanned_within_bounds(spark, tmp_path):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(file_idx,4)" in plan and "LessThanOrEqual(file_idx,6)" in plan
     assert lines_of_stored_files(got, files.limit(0)).count() == 0
+
+
+def test_numbers_of_a_shape_are_a_date_only_if_the_calendar_has_it(spark):
+    texts = ["2004-02-29", "2005-02-29", "0000-01-01", "2005-1-01", "2005-01-1 ", "2005-01-01\n", "2005-13-01", "9999-12-31"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select("i", parse_date_strict(F.col("t")).cast("string").alias("d")).orderBy("i").collect()
+    assert [r.d for r in got] == ["2004-02-29", None, "0000-01-01", None, None, None, None, "9999-12-31"]
