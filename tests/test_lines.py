@@ -136,3 +136,13 @@ def test_a_refused_rating_names_the_kept_one(spark):
         ["1:", "10,9,2005-01-01", "10,5,2005-01-01", "10,4,2005-01-01", "11,4,2005-01-01"]))
     assert [tuple(r) for r in found.collect()] == [(3, 10, 1, 20050101, 4, 2, 5)]
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString().split("Window")[0]
+
+
+def test_repeated_keys_are_counted_without_copying_rows(spark):
+    # Made-up ratings: customer 10 rates movie 1 three times on one day, with two different stars.
+    root = _tables(["1:", "10,5,2005-01-01", "10,3,2005-01-01", "10,5,2005-01-01", "10,9,2005-01-01",
+                    "11,4,2005-01-01", "12,1,2005-01-01", "12,1,2005-01-01"])
+    found = jobs.duplicate_rating_keys(spark, root)
+    assert sorted((r.customer_id, r.copies, r.distinct_stars, r.first_rating) for r in found.collect()) == [
+        (10, 3, 2, 5), (12, 2, 1, 1)]
+    assert "count(distinct" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
