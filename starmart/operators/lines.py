@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import header_id, split_all, strip_ws, to_int
+from starmart.functions.text import header_id, strip_ws, to_int
 
 KIND_BLANK = "blank"
 KIND_HEADER = "header"
@@ -69,19 +69,24 @@ def with_rating_fields(lines: DataFrame) -> DataFrame:
     generated code that is too long for the JVM to compile.
     """
     is_rating = F.col("kind") == KIND_RATING
-    parts = lines.withColumn("_parts", computed_once(F.when(is_rating, split_all(F.col("text")))))
-    fields = parts.withColumns({"_nf": F.size("_parts"),
-                                "_c": computed_once(to_int(F.get("_parts", 0))),
-                                "_r": computed_once(to_int(F.get("_parts", 1)))})
+    # The text before the second comma and the text after the last one: they make up the whole
+    # line, but for one comma, only if there are two.
+    parts = lines.withColumns({
+        "_two": computed_once(F.when(is_rating, F.substring_index("text", ",", 2))),
+        "_last": computed_once(F.when(is_rating, F.substring_index("text", ",", -1)))})
+    size = F.octet_length("_two") + F.octet_length("_last") + 1
+    fields = parts.withColumns({"_three": size == F.octet_length("text"),
+                                "_c": computed_once(to_int(F.substring_index("_two", ",", 1))),
+                                "_r": computed_once(to_int(F.substring_index("_two", ",", -1)))})
     reason = (F.when(~is_rating, F.lit(None).cast("string"))
-              .when(F.col("_nf") != 3, F.lit(REASON_FIELD_COUNT))
+              .when(~F.col("_three"), F.lit(REASON_FIELD_COUNT))
               .when(F.col("_c").isNull() | F.col("_r").isNull(), F.lit(REASON_NOT_INTEGER)))
     judged = fields.withColumn("malformed_reason", computed_once(reason))
     ok = is_rating & F.col("malformed_reason").isNull()
     return (judged.withColumn("customer_id", F.when(ok, F.col("_c")))
             .withColumn("rating", F.when(ok, F.col("_r")))
-            .withColumn("date", F.when(ok, F.get("_parts", 2)))
-            .drop("_parts", "_nf", "_c", "_r"))
+            .withColumn("date", F.when(ok, F.col("_last")))
+            .drop("_two", "_last", "_three", "_c", "_r"))
 
 
 def set_malformed_aside(classified: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starmart.operators import lines as L
 from starmart import jobs
 from starmart.plans import extract as X
 from starmart.plans.star import build_fact_extract
@@ -146,3 +147,16 @@ def test_repeated_keys_are_counted_without_copying_rows(spark):
     assert sorted((r.customer_id, r.copies, r.distinct_stars, r.first_rating) for r in found.collect()) == [
         (10, 3, 2, 5), (12, 2, 1, 1)]
     assert "count(distinct" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_fields_are_cut_out_of_the_text(spark):
+    """Made-up lines. No list of parts is built for a line, which took most of the parsing time."""
+    lines = ["1,2,2005-01-01", " 7 , +3 ,x", "1,2", "1", ",,", "1,2,", "1,2,3,4", "1,2,,", "a,2,b", "5\u00a0,\u00a04,d"]
+    rows = spark.createDataFrame([(1, i, line) for i, line in enumerate(lines)], "file_idx long, line_no long, line string")
+    parsed = L.with_rating_fields(L.classify_lines(L.with_text(rows)))
+    assert "split(" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+    got = {r.line_no: (r.customer_id, r.rating, r.date, r.malformed_reason) for r in parsed.collect()}
+    count, number = (None, None, None, L.REASON_FIELD_COUNT), (None, None, None, L.REASON_NOT_INTEGER)
+    assert [got[i] for i in range(len(lines))] == [
+        (1, 2, "2005-01-01", None), (7, 3, "x", None), count, count, number, (1, 2, "", None), count, count, number,
+        (5, 4, "d", None)]
