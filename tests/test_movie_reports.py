@@ -86,6 +86,9 @@ def test_similar_movies(spark):
         sorted((j for j in range(120) if j != i), key=lambda j: (-cosine[i, j], j))[:10], 1)}
     for block in (2048, 25):
         assert {tuple(r) for r in recommend.similar_movies(table, block_movies=block).collect()} == want
+    # Few large blocks, as a large catalogue gets them, compared with the others in several parts.
+    few = recommend.similar_movies(table, block_movies=5, most_blocks=3, near_movies=50)
+    assert {tuple(r) for r in few.collect()} == want
     assert {tuple(r) for r in recommend.similar_movies(table.limit(1)).collect()} == set()
 
 
