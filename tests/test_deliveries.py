@@ -11,6 +11,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from starmart.plans import deltas
 from starmart import jobs
 from starmart.plans import warehouse as W
 from starmart.sources.tables import read_raw_tables
@@ -117,3 +118,18 @@ def test_a_killed_load_goes_on_in_a_new_process(spark, sf001):
     want = _rows(W.star_counts(W.build_star(read_raw_tables(spark, sf001))))
     assert f"COUNTS {want}" in out
     assert done.items() <= steps().items()
+
+
+def test_many_candidates_move_to_their_keys_once(spark, tmp_path, monkeypatch):
+    """Made-up ratings: key 1 is loaded, key 2 comes twice, key 3 once."""
+    fact = spark.createDataFrame([(1, 1, 20050101, 4)], "customer_id int, movie_id int, date_key int, rating_value tinyint")
+    rows = [(1, 1, 20050101, 5, 1), (2, 1, 20050101, 3, 3), (2, 1, 20050101, 2, 2), (3, 1, 20050101, 1, 4)]
+    spark.createDataFrame(rows, "customer_id int, movie_id int, date_key int, rating_value int, _order int").write.parquet(
+        f"{tmp_path}/candidates")
+    candidates = spark.read.parquet(f"{tmp_path}/candidates")
+    for most in (deltas.BROADCAST_KEYS, 0):
+        monkeypatch.setattr(deltas, "BROADCAST_KEYS", most)
+        judged = deltas.judge_deltas(fact, candidates)
+        assert {(r["_order"], r.accepted, r.kept_rating) for r in judged.collect()} == {
+            (1, False, 4), (2, True, 2), (3, False, 2), (4, True, 1)}
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
