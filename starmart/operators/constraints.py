@@ -28,29 +28,39 @@ def in_star_range(rating: Column) -> Column:
     return F.coalesce(rating.between(MIN_STAR, MAX_STAR), F.lit(False))
 
 
+def customer_and_movie() -> Column:
+    """The first two columns of a fact key as one number, in the same order. Sorted by this number
+    first, rows seldom need a comparison column by column, which takes most of a sort's time."""
+    customer, movie = (F.col(name).cast("long") for name in FACT_KEY[:2])
+    return F.shiftleft(customer, 32).bitwiseXOR(movie)
+
+
 def judge_first_wins(df: DataFrame, keys: tuple[str, ...] | list[str], order: str,
                      eligible: Column, ineligible_outcome: str,
-                     kept: dict[str, str] | None = None) -> DataFrame:
+                     kept: dict[str, str] | None = None, near: Column | None = None) -> DataFrame:
     """Add ``outcome``: ``ineligible_outcome`` for rows failing ``eligible``; among the
     rest, 'loaded' for the lowest ``order`` per key and 'rejected_duplicate_key' for
     later rows. Also adds ``kept_order``, the ``order`` of the row that kept the key, and
     for each new name in ``kept`` that row's value of the column it stands for.
 
     One shuffle on the key; eligible and ineligible rows form separate groups, so a
-    rejected row can never claim a key. ``order`` must be unique.
+    rejected row can never claim a key. ``order`` must be unique. ``near`` is a number that
+    follows from the key and tells most keys apart: rows are sorted by it first.
     """
     ok = eligible.alias("_ok")
     # ``order`` is unique, so the first row of a key is the one holding its minimum:
     # one unordered window per key group, no running frame.
-    group = Window.partitionBy(*keys, "_ok")
+    group = Window.partitionBy(*([] if near is None else ["_near"]), *keys, "_ok")
     firsts = {"kept_order": F.min(F.col(order)).over(group),
               **{name: F.min_by(column, order).over(group) for name, column in (kept or {}).items()}}
-    judged = (df.withColumn("_ok", ok)
-              .withColumns({name: F.when(F.col("_ok"), first) for name, first in firsts.items()}))
+    rows = df.withColumn("_ok", ok)
+    if near is not None:
+        rows = rows.repartition(*keys).withColumn("_near", near)
+    judged = rows.withColumns({name: F.when(F.col("_ok"), first) for name, first in firsts.items()})
     outcome = (F.when(~F.col("_ok"), F.lit(ineligible_outcome))
                .when(F.col(order) == F.col("kept_order"), F.lit(OUTCOME_LOADED))
                .otherwise(F.lit(OUTCOME_DUPLICATE)))
-    return judged.withColumn("outcome", outcome).drop("_ok")
+    return judged.withColumn("outcome", outcome).drop("_ok", "_near")
 
 
 def judge_facts(fact_extract: DataFrame, kept_rating: bool = False) -> DataFrame:
@@ -61,7 +71,7 @@ def judge_facts(fact_extract: DataFrame, kept_rating: bool = False) -> DataFrame
     """
     judged = judge_first_wins(fact_extract, FACT_KEY, "seq",
                               in_star_range(F.col("rating_value")), OUTCOME_RANGE,
-                              {"kept_rating": "rating_value"} if kept_rating else {})
+                              {"kept_rating": "rating_value"} if kept_rating else {}, customer_and_movie())
     return judged.withColumnRenamed("kept_order", "kept_seq")
 
 
@@ -152,7 +162,8 @@ def diagnose_staging(staging: DataFrame) -> DataFrame:
              .when(F.col("date_key").isNull(), F.lit(OUTCOME_INVALID_DATE))
              .when(~in_star_range(F.col("rating")), F.lit(OUTCOME_RANGE)))
     rows = rows.withColumn("_early", early)
-    judged = judge_first_wins(rows, FACT_KEY, "seq", F.col("_early").isNull(), "_early")
+    judged = judge_first_wins(rows, FACT_KEY, "seq", F.col("_early").isNull(), "_early",
+                              near=customer_and_movie())
     return (judged.withColumn("outcome", F.when(F.col("outcome") == "_early", F.col("_early"))
                               .otherwise(F.col("outcome")))
             .drop("_early", "kept_order"))

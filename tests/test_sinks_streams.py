@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
+from starmart.operators import constraints as C
 from starmart.plans import approx as P
 from starmart.plans import warehouse as W
 from starmart.sinks import layout, snapshot
@@ -98,6 +99,22 @@ def test_stream_restart_does_not_double_count(spark, sf001):
     assert sorted(map(tuple, again.fact().collect())) == sorted(map(tuple, merged.collect()))
 
 
+def test_a_load_sorts_fact_rows_by_one_number_first(spark):
+    least, most = -2**31, 2**31 - 1
+    keys = [(c, m) for c in (least, -1, 0, 1, most) for m in (least, -1, 0, 1, most)]
+    rows = [(seq, *key, 20040101, 3) for seq, key in enumerate(keys + keys, 1)]
+    judged = C.judge_facts(spark.createDataFrame(
+        rows, "seq bigint, customer_id int, movie_id int, date_key int, rating_value int"))
+    assert {r.seq: r.kept_seq for r in judged.collect()} == {s: (s - 1) % len(keys) + 1 for s, *_ in rows}
+    assert "Sort [_near" in judged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_load_leaves_the_session_settings_alone(spark, sf001):
+    before = spark.conf.get(W._OPEN_FILES)
+    W.full_history_load(spark, read_raw_tables(spark, sf001), tempfile.mkdtemp(prefix="load-"))
+    assert spark.conf.get(W._OPEN_FILES) == before
+
+
 def test_a_stream_goes_on_when_the_tables_grow(spark, sf001, tmp_path):
     tables = str(tmp_path)
     files = spark.read.parquet(f"{sf001}/rating_files.parquet")
