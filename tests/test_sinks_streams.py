@@ -11,7 +11,7 @@ from starmart import jobs
 from starmart.operators import constraints as C
 from starmart.plans import approx as P
 from starmart.plans import warehouse as W
-from starmart.sinks import layout, snapshot
+from starmart.sinks import fs, layout, snapshot
 from starmart.sources.tables import read_raw_tables
 from starmart.streaming import ingest
 
@@ -99,6 +99,14 @@ def test_stream_restart_does_not_double_count(spark, sf001):
     assert sorted(map(tuple, again.fact().collect())) == sorted(map(tuple, merged.collect()))
 
 
+def test_the_first_batch_stores_its_rows_once(spark, sf001):
+    root = tempfile.mkdtemp(prefix="stream-")
+    (batch,) = ingest(spark, sf001, root).commits()
+    assert spark.read.parquet(batch["fact"]).count() == batch["rows"] > 0
+    beside = fs.list_files(spark, batch["fact"].removesuffix("fact") + "first")
+    assert not [f for f in beside if f.endswith(".parquet")]
+
+
 def test_a_load_sorts_fact_rows_by_one_number_first(spark):
     least, most = -2**31, 2**31 - 1
     keys = [(c, m) for c in (least, -1, 0, 1, most) for m in (least, -1, 0, 1, most)]
